@@ -67,9 +67,24 @@ def rows_of_sql(con, sql: str, places: int = 6):
     return sorted((tuple(_norm(v, places) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
-def assert_same(df, con, sql: str, places: int = 6):
-    got = rows_of_spark(df, places)
-    want = rows_of_sql(con, sql, places)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, con, sql: str, places: int = 4):
+    """Same multiset of rows; floats equal to 1e-9 relative. Rows are aligned by a sort on values rounded to ``places``."""
+    got = sorted((tuple(_norm(v, 12) for v in r) for r in df.collect()), key=lambda r: _key(_coarse(r, places)))
+    want = sorted(
+        (tuple(_norm(v, 12) for v in r) for r in con.execute(sql).fetchall()), key=lambda r: _key(_coarse(r, places))
+    )
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, f"{len(bad)} rows differ; first: {bad[0]}"
+
+
+def _coarse(row, places):
+    return tuple(round(v, places) if isinstance(v, float) else v for v in row)
