@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.operators import feed_quality
+from txrisk.operators import labels as label_ops
+from txrisk.operators.encoding import fit_encoding
 from txrisk.operators.linear_model import LinearModel, explain, feature_importance, predict
 from txrisk.operators.metrics import binned_auc, evaluate, threshold_sweep
 from txrisk.operators.registry import EXPERIMENTAL, resolve_aliases, resolve_version
@@ -20,7 +23,10 @@ from txrisk.operators.selection import holdout_split as split_rows
 from txrisk.operators.selection import row_cap as cap_rows
 from txrisk.plans import features as feat
 from txrisk.plans import model_jobs as jobs
+from txrisk.plans import monitoring
 from txrisk.session import configure, run_folder
+from txrisk.sources import ingest
+from txrisk.sources import sql as sql_runner
 from txrisk.sources.feed import read_table
 from txrisk.sources.model_store import ModelStore
 from txrisk.sources.tables import overwrite
@@ -175,8 +181,6 @@ def _seeded_store(spark: SparkSession, data_dir: str, out: str) -> ModelStore:
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from txrisk.operators.encoding import fit_encoding
-
     rows = jobs.train_rows(feat.training_features(_feed(spark, data_dir), AS_OF))
     enc = fit_encoding(rows, jobs.model_features(rows.columns), capped=jobs.WIDE_CATEGORIES)
     return enc.to_frame(spark)
@@ -231,3 +235,115 @@ def scoring_job_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.scoring_job(
         _feed(spark, data_dir), store, out, run_id=SCORE_FULL_RUN_ID, model_name=MODEL_NAME, history="full"
     )
+
+
+# -- feed quality -----------------------------------------------------------------
+
+
+def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every feed row; valid rows go to the transactions table, the rest to quarantine."""
+    out = run_folder(spark, "validate_feed")
+    checked = feed_quality.validate(_feed(spark, data_dir)).checkpoint()
+    overwrite(checked.where(F.col("reason").isNull()).drop("reason"), f"{out}/tx/valid")
+    overwrite(checked.where(F.col("reason").isNotNull()), f"{out}/tx/quarantine")
+    return checked
+
+
+def dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.first_deliveries(_feed(spark, data_dir))
+
+
+def label_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.label_join_fanout(_feed(spark, data_dir))
+
+
+# -- labels -----------------------------------------------------------------------
+
+
+def merge_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the fraud reports into a labels table built from the feed; quarantine the rest."""
+    out = run_folder(spark, "merge_label_updates")
+    feed = _feed(spark, data_dir)
+    reports = read_table(spark, data_dir, "label_updates")
+    valid, quarantined = label_ops.split_reports(reports, label_ops.known_ids(feed))
+    overwrite(quarantined, f"{out}/tx/label_quarantine")
+    base = feed_quality.first_deliveries(feed).select("tx_id", "tx_fraud")
+    return overwrite(label_ops.merge_labels(base, label_ops.winning_reports(valid)), f"{out}/tx/txlabels")
+
+
+def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = _feed(spark, data_dir)
+    return label_ops.coverage(read_table(spark, data_dir, "label_updates"), label_ops.known_ids(feed))
+
+
+def label_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = _feed(spark, data_dir)
+    valid, _ = label_ops.split_reports(read_table(spark, data_dir, "label_updates"), label_ops.known_ids(feed))
+    return monitoring.label_disagreement(feed, valid)
+
+
+# -- monitoring -------------------------------------------------------------------
+
+
+def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.daily_summary(_feed(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.late_arrivals(_feed(spark, data_dir))
+
+
+def fraud_rate_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.fraud_rate_by_weekday(feat.training_features(_feed(spark, data_dir), AS_OF))
+
+
+def customer_terminal_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.customer_terminal_usage(_feed(spark, data_dir), read_table(spark, data_dir, "customer_terminals"))
+
+
+def busy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.busy_customers(_feed(spark, data_dir), BUSY_TOP)
+
+
+# -- ingest and SQL ---------------------------------------------------------------
+
+
+def _profiles(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in ("customer_profiles", "terminal_profiles", "customer_terminals")}
+
+
+def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "ingest_job")
+    return ingest.ingest_job(spark, _feed(spark, data_dir), _profiles(spark, data_dir), out)
+
+
+def ingest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_labels(_feed(spark, data_dir), run_folder(spark, "ingest_labels"))
+
+
+def ingest_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return ingest.ingest_dimensions(spark, _profiles(spark, data_dir), run_folder(spark, "ingest_dimensions"))
+
+
+# A parameterised report query: daily payments and amounts for one label value.
+DAILY_LABEL_TOTALS = """
+SELECT to_date(tx_ts) AS tx_date, count(*) AS payments, sum(tx_amount) AS amount
+FROM tx_raw
+WHERE tx_fraud = :label AND tx_ts IS NOT NULL
+GROUP BY to_date(tx_ts)
+"""
+
+DRY_RUN_QUERY = (
+    "SELECT tx_id, tx_ts, customer_id, CAST(tx_amount AS double) AS amount, tx_fraud FROM tx_raw WHERE tx_fraud = 1"
+)
+
+
+def sql_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "sql_to_table")
+    views = {"tx_raw": _feed(spark, data_dir)}
+    return sql_runner.sql_to_table(spark, DAILY_LABEL_TOTALS, f"{out}/daily_fraud_totals", views, args={"label": 1})
+
+
+def sql_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sql_runner.dry_run(spark, DRY_RUN_QUERY, {"tx_raw": _feed(spark, data_dir)})

@@ -26,6 +26,13 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) if absent."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        fs.mkdirs(jpath)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a committed table is stored at ``path``."""
     fs, jpath = _fs_path(spark, path)
