@@ -128,6 +128,7 @@ def trailing_windows(
     hot_keys: list[tuple] | None = None,
     profile: DataFrame | None = None,
     hot_rows: int | None = None,
+    exact_sums: bool = False,
 ) -> DataFrame:
     """Add trailing count and sum columns of ``value`` by ``key`` to every row.
 
@@ -135,13 +136,14 @@ def trailing_windows(
     still get features but are not counted in anyone's window (used to score
     probe rows against history). Hot keys come from ``hot_keys`` when given,
     else are found from ``profile`` (by default ``df`` itself), a cheaper
-    DataFrame whose keys and times resemble ``df``'s.
+    DataFrame whose keys and times resemble ``df``'s. With ``exact_sums`` the
+    sums stay decimal instead of becoming doubles.
     """
     if hot_keys is None:
         hot_keys = find_hot_keys(profile if profile is not None else df, key, ts, hot_rows=hot_rows)
     if hot_keys:
-        return _split_windows(df, key, ts, value, horizons, counted, hot_keys)
-    return _plain_windows(df, key, ts, value, horizons, counted)
+        return _split_windows(df, key, ts, value, horizons, counted, hot_keys, exact_sums)
+    return _plain_windows(df, key, ts, value, horizons, counted, exact_sums)
 
 
 def _counted(value: str, counted: str | None) -> Column:
@@ -151,12 +153,12 @@ def _counted(value: str, counted: str | None) -> Column:
     return cond
 
 
-def _finish(count: Column, total: Column, cnt_name: str, sum_name: str) -> tuple[Column, Column]:
+def _finish(count: Column, total: Column, cnt_name: str, sum_name: str, exact: bool = False) -> tuple[Column, Column]:
     count = F.coalesce(count, F.lit(0)).cast("bigint")
-    return count.alias(cnt_name), F.when(count > 0, total.cast("double")).alias(sum_name)
+    return count.alias(cnt_name), F.when(count > 0, total if exact else total.cast("double")).alias(sum_name)
 
 
-def _plain_windows(df, key, ts, value, horizons, counted) -> DataFrame:
+def _plain_windows(df, key, ts, value, horizons, counted, exact=False) -> DataFrame:
     cols = df.columns
     s = F.unix_seconds(F.col(ts))
     c = F.when(_counted(value, counted), F.lit(1))
@@ -179,13 +181,14 @@ def _plain_windows(df, key, ts, value, horizons, counted) -> DataFrame:
             F.when(null_ts, s1).otherwise(s1 - sn),
             count_column(value, key, label),
             sum_column(value, key, label),
+            exact,
         )
         counts.append(cnt)
         sums.append(tot)
     return staged.select(*[F.col(x) for x in cols], *counts, *sums)
 
 
-def _split_windows(df, key, ts, value, horizons, counted, hot_keys) -> DataFrame:
+def _split_windows(df, key, ts, value, horizons, counted, hot_keys, exact=False) -> DataFrame:
     spark = df.sparkSession
     cols = df.columns
     key_type = df.schema[key].dataType
@@ -282,6 +285,7 @@ def _split_windows(df, key, ts, value, horizons, counted, hot_keys) -> DataFrame
             F.when(split_path, hot_sum).otherwise(plain_sum),
             count_column(value, key, label),
             sum_column(value, key, label),
+            exact,
         )
         counts.append(cnt)
         sums.append(tot)

@@ -30,6 +30,9 @@ from txrisk.sources import sql as sql_runner
 from txrisk.sources.feed import read_table
 from txrisk.sources.model_store import ModelStore
 from txrisk.sources.tables import overwrite
+from txrisk.streaming import ingest as stream_ingest
+from txrisk.streaming import labels as stream_labels
+from txrisk.streaming import scoring as stream_scoring
 
 # Standard parameters of the scheduled runs.
 AS_OF = "2026-03-20"
@@ -347,3 +350,32 @@ def sql_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_runner.dry_run(spark, DRY_RUN_QUERY, {"tx_raw": _feed(spark, data_dir)})
+
+
+# -- streams ----------------------------------------------------------------------
+
+
+def _arrivals(data_dir: str, name: str) -> str:
+    """A file-stream source for table ``name`` of the folder: a glob matching its file or folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into the date-partitioned transactions table until all has arrived."""
+    configure(spark)
+    out = run_folder(spark, "incremental_ingest")
+    return stream_ingest.ingest_available(spark, _arrivals(data_dir, "tx_raw"), f"{out}/tx/tx", f"{out}/_checkpoints/ingest")
+
+
+def label_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream fraud reports into the labels table until all have arrived."""
+    out = run_folder(spark, "label_updates_stream")
+    return stream_labels.run_label_stream(spark, _feed(spark, data_dir), _arrivals(data_dir, "label_updates"), f"{out}/tx")
+
+
+def incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed through the current experimental model, scoring each payment once."""
+    configure(spark)
+    model = _current_model(spark, data_dir)
+    out = run_folder(spark, "incremental_scoring")
+    return stream_scoring.run_scoring_stream(spark, model, _arrivals(data_dir, "tx_raw"), out)

@@ -33,6 +33,12 @@ def make_dirs(spark: SparkSession, path: str) -> None:
         fs.mkdirs(jpath)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when anything is stored at ``path``."""
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a committed table is stored at ``path``."""
     fs, jpath = _fs_path(spark, path)
