@@ -91,6 +91,22 @@ def find_hot_keys(
     fair share of the rows. Runs one small aggregation (partial, then final);
     only the hot keys, at most ``total / threshold`` of them, reach the driver.
     """
+    memo_key = (profile.semanticHash(), key, ts, hot_rows, hot_min_rows, max_hot_keys)
+    if memo_key in _HOT_MEMO:
+        return _HOT_MEMO[memo_key]
+    found = _find_hot_keys(profile, key, ts, hot_rows, hot_min_rows, max_hot_keys)
+    if len(_HOT_MEMO) >= 64:
+        _HOT_MEMO.pop(next(iter(_HOT_MEMO)))
+    _HOT_MEMO[memo_key] = found
+    return found
+
+
+# Hot-key lists by plan. The list only decides how rows are partitioned, never
+# the result, so a list that is stale for changed data is still correct.
+_HOT_MEMO: dict[tuple, list[tuple]] = {}
+
+
+def _find_hot_keys(profile, key, ts, hot_rows, hot_min_rows, max_hot_keys) -> list[tuple]:
     spark = profile.sparkSession
     s = F.unix_seconds(F.col(ts))
     stats = profile.groupBy(F.col(key).alias("k")).agg(
@@ -169,23 +185,28 @@ def _plain_windows(df, key, ts, value, horizons, counted, exact=False) -> DataFr
         return w.rangeBetween(Window.unboundedPreceding, -k)
 
     staged = df.select("*", s.alias("__s"), c.alias("__c"), a.alias("__a"))
-    c1 = F.count("__c").over(upto(1))
-    s1 = F.coalesce(F.sum("__a").over(upto(1)), F.lit(0))
+    # Each distinct frame is evaluated once; the differences come after.
+    running = [F.count("__c").over(upto(1)).alias("__c1"), F.sum("__a").over(upto(1)).alias("__s1")]
+    for i, (_, n) in enumerate(horizons):
+        running += [F.count("__c").over(upto(n + 1)).alias(f"__cn{i}"), F.sum("__a").over(upto(n + 1)).alias(f"__sn{i}")]
+    windowed = staged.select(*cols, "__s", *running)
+
+    def z(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0))
+
+    null_ts = F.col("__s").isNull()
     counts, sums = [], []
-    for label, n in horizons:
-        cn = F.count("__c").over(upto(n + 1))
-        sn = F.coalesce(F.sum("__a").over(upto(n + 1)), F.lit(0))
-        null_ts = F.col("__s").isNull()
+    for i, (label, _) in enumerate(horizons):
         cnt, tot = _finish(
-            F.when(null_ts, c1).otherwise(c1 - cn),
-            F.when(null_ts, s1).otherwise(s1 - sn),
+            F.when(null_ts, z("__c1")).otherwise(z("__c1") - z(f"__cn{i}")),
+            F.when(null_ts, z("__s1")).otherwise(z("__s1") - z(f"__sn{i}")),
             count_column(value, key, label),
             sum_column(value, key, label),
             exact,
         )
         counts.append(cnt)
         sums.append(tot)
-    return staged.select(*[F.col(x) for x in cols], *counts, *sums)
+    return windowed.select(*[F.col(x) for x in cols], *counts, *sums)
 
 
 def _split_windows(df, key, ts, value, horizons, counted, hot_keys, exact=False) -> DataFrame:

@@ -22,6 +22,7 @@ from txrisk.operators.metrics import daily_metrics, evaluate
 from txrisk.operators.selection import holdout_flag
 from txrisk.operators.training import fit_logistic
 from txrisk.plans.features import FEATURE_COLUMNS, all_history_features, scoring_features, training_features
+from txrisk.session import materialize
 from txrisk.sources.model_store import ModelStore
 from txrisk.sources.tables import append_checked, overwrite, read
 
@@ -50,7 +51,8 @@ def holdout_rows(features: DataFrame) -> DataFrame:
 
 def fit_model(features: DataFrame, cap: int = CATEGORY_CAP, max_iter: int = 20) -> tuple[DataFrame, DataFrame]:
     """Encoding table and weights table fitted on the train split of ``features``."""
-    rows = train_rows(features)
+    # Encoding needs several passes and the fit many more: materialise once.
+    rows = materialize(train_rows(features))
     encoding = fit_encoding(rows, model_features(features.columns), capped=WIDE_CATEGORIES, cap=cap)
     weights = fit_logistic(rows, encoding, max_iter=max_iter)
     return encoding.to_frame(features.sparkSession), weights
@@ -68,7 +70,7 @@ def evaluate_versions(features: DataFrame, weights: DataFrame) -> DataFrame:
     each is compiled into its own scoring expression; the holdout rows are
     checkpointed once and scored by every version in one union.
     """
-    rows = holdout_rows(features).checkpoint()
+    rows = materialize(holdout_rows(features))
     versions = sorted((r[0], r[1]) for r in weights.select("model_name", "version").distinct().collect())
     parts = []
     for name, version in versions:
@@ -151,7 +153,7 @@ def log_metrics(
 ) -> DataFrame:
     """Append one evaluation's metric rows to the metrics history; returns the appended rows."""
     rows = metrics_rows(metrics, run_id=run_id, experiment=experiment, labels=labels, version=version)
-    rows = rows.checkpoint()
+    rows = materialize(rows)
     append_checked(rows, history_path)
     return rows
 

@@ -24,7 +24,7 @@ from txrisk.operators.selection import row_cap as cap_rows
 from txrisk.plans import features as feat
 from txrisk.plans import model_jobs as jobs
 from txrisk.plans import monitoring
-from txrisk.session import configure, run_folder
+from txrisk.session import configure, materialize, run_folder
 from txrisk.sources import ingest
 from txrisk.sources import sql as sql_runner
 from txrisk.sources.feed import read_table
@@ -246,7 +246,7 @@ def scoring_job_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every feed row; valid rows go to the transactions table, the rest to quarantine."""
     out = run_folder(spark, "validate_feed")
-    checked = feed_quality.validate(_feed(spark, data_dir)).checkpoint()
+    checked = materialize(feed_quality.validate(_feed(spark, data_dir)))
     overwrite(checked.where(F.col("reason").isNull()).drop("reason"), f"{out}/tx/valid")
     overwrite(checked.where(F.col("reason").isNotNull()), f"{out}/tx/quarantine")
     return checked

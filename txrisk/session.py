@@ -51,3 +51,21 @@ def shared_root(spark: SparkSession, fallback: str | None = None) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/txrisk/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once (a bare ``checkpoint()`` computes it twice: once to count, once to
+    write). The checkpoint lives in the shared checkpoint folder, so a lost
+    executor does not lose the rows.
+    """
+    from pyspark import StorageLevel
+
+    shared_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

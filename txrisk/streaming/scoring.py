@@ -35,6 +35,7 @@ from txrisk.functions.time import weekday_name
 from txrisk.operators.linear_model import LinearModel, score
 from txrisk.operators.windows import HORIZONS, count_column, sum_column, trailing_windows
 from txrisk.plans.features import LONGEST_HORIZON
+from txrisk.session import materialize
 from txrisk.sources.feed import FEED_COLUMNS
 from txrisk.sources.tables import overwrite_partitions, path_exists, read
 
@@ -141,8 +142,8 @@ class ScoringStream:
             candidates.groupBy("tx_id")
             .agg(F.min_by(payload, order).alias("__p"))
             .select("tx_id", *[F.col(f"__p.{c}").alias(c) for c in FEED_COLUMNS if c != "tx_id"])
-            .checkpoint()
         )
+        probes = materialize(probes)
 
         # Earlier batches: rows that arrived before every row of this batch
         # count for every probe, an ordinary window with the probes counting
@@ -209,7 +210,7 @@ class ScoringStream:
         return joined.select(*FEED_COLUMNS, weekday_name("tx_ts").alias("day_of_the_week"), *outs)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*FEED_COLUMNS).checkpoint()
+        rows = materialize(batch.select(*FEED_COLUMNS))
         earlier = self._earlier(batch_id)
         scored = score(self.features(rows, earlier), self.model, keep=list(SCORE_COLUMNS[:5]))
         overwrite_partitions(scored.withColumn("batch_id", F.lit(batch_id)), self.scores, ["batch_id"])
