@@ -254,7 +254,6 @@ def _split_windows(df, key, ts, value, horizons, counted, hot_keys, exact=False)
             "__hot",
             F.when(F.col("kind") == 0, F.col("__row")).alias("__row"),
         )
-        .repartition("__kz", "__kn", "__b")
     )
 
     part = ["__kz", "__kn", "__b"]
@@ -282,6 +281,8 @@ def _split_windows(df, key, ts, value, horizons, counted, hot_keys, exact=False)
     totals = [F.sum(of_kind(0, "__c")).alias("__t0c"), F.sum(of_kind(0, "__a")).alias("__t0a")]
     for i in range(len(horizons)):
         totals += [F.sum(of_kind(i + 1, "__c")).alias(f"__t{i + 1}c"), F.sum(of_kind(i + 1, "__a")).alias(f"__t{i + 1}a")]
+    # Grouped before its shuffle (partial aggregation), so this branch moves
+    # one row per bucket and map task, not the hot rows themselves.
     per_bucket = entries.where(F.col("__hot") & (F.col("__b") >= 0)).groupBy(*part).agg(*totals)
     before = Window.partitionBy("__kz", "__kn").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     prefix_names = [f"__t{j}{x}" for j in range(len(horizons) + 1) for x in ("c", "a")]
