@@ -49,3 +49,17 @@ def test_snapshot(case):
     d, feed, con = case
     out = feat.customer_snapshot(feed, "2025-09-01 00:00:00")
     assert_same(out, con, sql.CUSTOMER_FEATURE_SNAPSHOT_SQL)
+
+
+def test_row_cap_matches_plain_ordered_limit(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    from txrisk.functions.hashing import id_md5
+    from txrisk.operators.selection import row_cap
+
+    rows = feat.training_features(read_table(spark, mid_dir, "tx_raw"), AS_OF)
+    order = [id_md5("tx_id"), F.col("tx_id")] + [F.col(c).asc_nulls_first() for c in rows.columns if c != "tx_id"]
+    for n in (1, 250, 10**7):
+        want = [tuple(r) for r in rows.orderBy(*order).limit(n).collect()]
+        got = [tuple(r) for r in row_cap(rows, n).collect()]
+        assert sorted(got, key=repr) == sorted(want, key=repr)

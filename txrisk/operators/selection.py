@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.hashing import id_bucket, id_md5
 from txrisk.functions.time import as_date, utc_date
+from txrisk.session import materialize
 
 JOINED_COLUMNS = ("tx_ts", "tx_id", "customer_id", "terminal_id", "tx_amount", "tx_fraud")
 
@@ -52,12 +53,26 @@ def on_date(ts: str, day) -> Column:
 def row_cap(df: DataFrame, n: int, id_col: str = "tx_id") -> DataFrame:
     """A repeatable top ``n``: rows ordered by the MD5 of the id's text, the id, then every column.
 
-    Runs as a per-partition top ``n`` followed by one merge
-    (``TakeOrderedAndProject``), so no full sort or single-task shuffle.
+    A plain ordered limit sends ``n`` rows from every partition into one
+    merge task. MD5 values are uniform, so the first ``n`` rows almost surely
+    have an MD5 whose first 8 hex digits fall below about ``n / total`` of
+    their range: rows are first kept only below three times that share, and
+    the ordered limit runs on those. When fewer than ``n`` rows pass, it runs
+    on all rows instead, so the result is always exact. The input is
+    materialised once, as it is read by up to three passes.
     """
     order = [id_md5(id_col).asc(), F.col(id_col).asc_nulls_first()]
     order += [F.col(c).asc_nulls_first() for c in df.columns if c != id_col]
-    return df.orderBy(*order).limit(n)
+    rows = materialize(df)
+    total = rows.count()
+    if total <= n:
+        return rows
+    bound = min(2**32, int(2**32 * min(1.0, 3.0 * n / total)) + 1)
+    head = F.conv(F.substring(id_md5(id_col), 1, 8), 16, 10).cast("bigint")
+    candidates = rows.where(head < F.lit(bound))
+    if candidates.count() >= n:
+        return candidates.orderBy(*order).limit(n)
+    return rows.orderBy(*order).limit(n)
 
 
 def holdout_flag(id_col: str = "tx_id", share: int = 20) -> Column:
