@@ -88,3 +88,31 @@ def test_ingest_and_labels_restart(spark, mid_dir, con, scratch):
     _deliver(rfiles, scratch + "/rep_in", 5)
     labels = run_label_stream(spark, feed, scratch + "/rep_in", scratch + "/labels", max_files_per_trigger=1)
     assert_same(labels, con, ssql.LABEL_UPDATES_STREAM_SQL)
+
+
+def test_arrival_kernel_matches_brute_force():
+    import random
+
+    import pandas as pd
+
+    from txrisk.operators.windows import HORIZONS
+    from txrisk.streaming.scoring import _within_batch
+
+    rnd = random.Random(11)
+    for _ in range(150):
+        rows = []
+        for i in range(rnd.randint(1, 50)):
+            probe = rnd.random() < 0.4
+            s = rnd.randint(0, 40) * 997 if (probe or rnd.random() > 0.05) else None
+            cents = None if probe or rnd.random() < 0.1 else rnd.randint(-50, 500)
+            rows.append((i if probe else None, int(probe), s, rnd.randint(0, 20), cents))
+        pdf = pd.DataFrame(rows, columns=["tx_id", "role", "s", "ing", "cents"]).astype(
+            {"s": "Int64", "cents": "Int64", "tx_id": "Int64"}
+        )
+        got = _within_batch(pdf).set_index("tx_id")
+        events = pdf[(pdf.role == 0) & pdf.cents.notna() & pdf.s.notna()]
+        for _, q in pdf[pdf.role == 1].iterrows():
+            for h, (_, n) in enumerate(HORIZONS):
+                seen = events[(events.ing <= q.ing) & (events.s >= q.s - n) & (events.s <= q.s - 1)]
+                assert got.loc[q.tx_id, f"c{h}"] == len(seen)
+                assert got.loc[q.tx_id, f"a{h}"] == int(seen.cents.sum())

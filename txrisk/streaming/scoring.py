@@ -15,9 +15,9 @@ Each micro-batch of newly arrived feed rows is handled in two parts:
 * Rows of this batch may have arrived in any order relative to each other.
   Their contribution needs both conditions (earlier arrival, window in event
   time), a two-dimensional count. It is computed per customer with an Arrow
-  batch kernel: events and probes sorted by arrival, a Fenwick tree over
-  event seconds. The work per customer is bounded by the micro-batch size,
-  which the trigger bounds (``max_files_per_trigger``).
+  batch kernel in NumPy (offline dominance counting by halving, O(n log^2 n)).
+  The work per customer is bounded by the micro-batch size, which the
+  trigger bounds (``max_files_per_trigger``).
 
 Every delivery of the batch is then appended to an arrivals table and the
 scores to a scores table, both partitioned by batch id and written by
@@ -54,57 +54,71 @@ KEY = "customer_id"
 _W = len(HORIZONS)
 
 
+def _earlier_below(order_ev, s_ev, a_ev, order_pr, limits):
+    """For each probe and each limit ``X``: count and sum of events earlier in ``order`` with ``s <= X``.
+
+    Offline two-dimensional dominance counting by halving: at level ``l``,
+    items are grouped into blocks of ``2**(l+1)`` consecutive positions, and
+    events in the left half of a block are counted for probes in its right
+    half, with one sort and binary searches over all blocks at once. Every
+    (earlier event, probe) pair is counted at exactly one level, the one where
+    they first fall into different halves. ``limits`` is a list of arrays,
+    one value per probe each.
+    """
+    n_pr = len(order_pr)
+    counts = [np.zeros(n_pr, dtype="int64") for _ in limits]
+    sums = [np.zeros(n_pr, dtype="int64") for _ in limits]
+    if len(order_ev) == 0 or n_pr == 0:
+        return counts, sums
+    low = int(s_ev.min())
+    span = int(s_ev.max()) - low + 2
+    rel_ev = s_ev - low + 1
+    rel_lim = [np.clip(x - low + 1, 0, span - 1) for x in limits]
+    top = int(max(order_ev.max(), order_pr.max())) + 1
+    level = 0
+    while (1 << level) < top:
+        ev_left = ((order_ev >> level) & 1) == 0
+        pr_right = ((order_pr >> level) & 1) == 1
+        if ev_left.any() and pr_right.any():
+            ev_block = order_ev[ev_left] >> (level + 1)
+            keys = ev_block * span + rel_ev[ev_left]
+            sort = np.argsort(keys, kind="stable")
+            keys = keys[sort]
+            cum = np.concatenate(([0], np.cumsum(a_ev[ev_left][sort])))
+            pr_block = order_pr[pr_right] >> (level + 1)
+            start = np.searchsorted(keys, pr_block * span, side="left")
+            for i, lim in enumerate(rel_lim):
+                stop = np.searchsorted(keys, pr_block * span + lim[pr_right], side="right")
+                counts[i][pr_right] += stop - start
+                sums[i][pr_right] += cum[stop] - cum[start]
+        level += 1
+    return counts, sums
+
+
 def _within_batch(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per customer: for each probe, counts and cent sums of batch events that arrived no later, per horizon."""
+    """Per customer: for each probe, counts and cent sums of events that arrived no later, per horizon."""
     probes = pdf[pdf["role"] == 1]
-    out = {"tx_id": probes["tx_id"].to_numpy(dtype="int64")}
-    if probes.empty:
-        cols = {**out, **{f"c{i}": np.zeros(0, "int64") for i in range(_W)}, **{f"a{i}": np.zeros(0, "int64") for i in range(_W)}}
-        return pd.DataFrame(cols)
     events = pdf[(pdf["role"] == 0) & pdf["cents"].notna() & pdf["s"].notna()]
-    ev_s = events["s"].to_numpy(dtype="int64")
-    ev_in = events["ing"].to_numpy(dtype="int64")
-    ev_a = events["cents"].to_numpy(dtype="int64")
-    xs = np.unique(ev_s)
-    size = len(xs)
-    tree_c = [0] * (size + 1)
-    tree_a = [0] * (size + 1)
-    ev_pos = np.searchsorted(xs, ev_s) + 1
-    ev_order = np.argsort(ev_in, kind="stable")
-
+    # One arrival order for events and probes; at equal arrival, events first,
+    # so an event arriving with the probe counts for it.
+    arrival = np.concatenate([events["ing"].to_numpy(dtype="int64"), probes["ing"].to_numpy(dtype="int64")])
+    kind = np.concatenate([np.zeros(len(events), "int64"), np.ones(len(probes), "int64")])
+    rank = np.empty(len(arrival), dtype="int64")
+    rank[np.lexsort((kind, arrival))] = np.arange(len(arrival))
     pr_s = probes["s"].to_numpy(dtype="int64")
-    pr_in = probes["ing"].to_numpy(dtype="int64")
-    hi = np.searchsorted(xs, pr_s - 1, side="right")
-    lows = [np.searchsorted(xs, pr_s - n, side="left") for _, n in HORIZONS]
-    counts = np.zeros((_W, len(probes)), dtype="int64")
-    sums = np.zeros((_W, len(probes)), dtype="int64")
-
-    def prefix(k: int) -> tuple[int, int]:
-        c = a = 0
-        while k > 0:
-            c += tree_c[k]
-            a += tree_a[k]
-            k -= k & -k
-        return c, a
-
-    j = 0
-    for q in np.argsort(pr_in, kind="stable"):
-        while j < len(ev_order) and ev_in[ev_order[j]] <= pr_in[q]:
-            e = ev_order[j]
-            i, amount = int(ev_pos[e]), int(ev_a[e])
-            while i <= size:
-                tree_c[i] += 1
-                tree_a[i] += amount
-                i += i & -i
-            j += 1
-        top_c, top_a = prefix(int(hi[q]))
-        for h in range(_W):
-            low_c, low_a = prefix(int(lows[h][q]))
-            counts[h, q] = top_c - low_c
-            sums[h, q] = top_a - low_a
+    limits = [pr_s - 1] + [pr_s - n - 1 for _, n in HORIZONS]
+    counts, sums = _earlier_below(
+        rank[: len(events)],
+        events["s"].to_numpy(dtype="int64"),
+        events["cents"].to_numpy(dtype="int64"),
+        rank[len(events):],
+        limits,
+    )
+    out = {"tx_id": probes["tx_id"].to_numpy(dtype="int64")}
+    for h in range(_W):
+        out[f"c{h}"] = counts[0] - counts[h + 1]
     for h in range(_W):
-        out[f"c{h}"] = counts[h]
-        out[f"a{h}"] = sums[h]
+        out[f"a{h}"] = sums[0] - sums[h + 1]
     return pd.DataFrame(out)
 
 
