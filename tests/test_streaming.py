@@ -105,14 +105,16 @@ def test_arrival_kernel_matches_brute_force():
             probe = rnd.random() < 0.4
             s = rnd.randint(0, 40) * 997 if (probe or rnd.random() > 0.05) else None
             cents = None if probe or rnd.random() < 0.1 else rnd.randint(-50, 500)
-            rows.append((i if probe else None, int(probe), s, rnd.randint(0, 20), cents))
-        pdf = pd.DataFrame(rows, columns=["tx_id", "role", "s", "ing", "cents"]).astype(
-            {"s": "Int64", "cents": "Int64", "tx_id": "Int64"}
+            customer = rnd.choice([1, 2, None])
+            rows.append((customer, i if probe else None, int(probe), s, rnd.randint(0, 20), cents))
+        pdf = pd.DataFrame(rows, columns=["customer_id", "tx_id", "role", "s", "ing", "cents"]).astype(
+            {"customer_id": "Int64", "s": "Int64", "cents": "Int64", "tx_id": "Int64"}
         )
         got = _within_batch(pdf).set_index("tx_id")
         events = pdf[(pdf.role == 0) & pdf.cents.notna() & pdf.s.notna()]
         for _, q in pdf[pdf.role == 1].iterrows():
+            mine = events[events.customer_id.isna()] if pd.isna(q.customer_id) else events[events.customer_id == q.customer_id]
             for h, (_, n) in enumerate(HORIZONS):
-                seen = events[(events.ing <= q.ing) & (events.s >= q.s - n) & (events.s <= q.s - 1)]
+                seen = mine[(mine.ing <= q.ing) & (mine.s >= q.s - n) & (mine.s <= q.s - 1)]
                 assert got.loc[q.tx_id, f"c{h}"] == len(seen)
                 assert got.loc[q.tx_id, f"a{h}"] == int(seen.cents.sum())

@@ -9,13 +9,19 @@ batches, or twice, gives the same labels.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Python tasks run functions of this module; shipping them by value means
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REPORT_COLUMNS = ("tx_id", "tx_fraud", "reported_at", "report_source", "note")
 LABEL_COLUMNS = ("tx_id", "tx_fraud", "label_source", "updated_at")
 

@@ -26,8 +26,11 @@ replacing that batch's partition, so a replayed batch has no double effect.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +38,13 @@ from txrisk.functions.time import weekday_name
 from txrisk.operators.linear_model import LinearModel, score
 from txrisk.operators.windows import HORIZONS, count_column, sum_column, trailing_windows
 from txrisk.plans.features import LONGEST_HORIZON
-from txrisk.session import materialize
 from txrisk.sources.feed import FEED_COLUMNS
 from txrisk.sources.tables import overwrite_partitions, path_exists, read
 
+# Python tasks run functions of this module; shipping them by value means
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SCORE_COLUMNS = (
     "tx_id",
     "tx_ts",
@@ -54,16 +60,17 @@ KEY = "customer_id"
 _W = len(HORIZONS)
 
 
-def _earlier_below(order_ev, s_ev, a_ev, order_pr, limits):
-    """For each probe and each limit ``X``: count and sum of events earlier in ``order`` with ``s <= X``.
+def _earlier_below(group, order_ev, s_ev, a_ev, order_pr, pr_group, limits):
+    """For each probe and each limit ``X``: count and sum of its group's events earlier in ``order`` with ``s <= X``.
 
     Offline two-dimensional dominance counting by halving: at level ``l``,
-    items are grouped into blocks of ``2**(l+1)`` consecutive positions, and
-    events in the left half of a block are counted for probes in its right
-    half, with one sort and binary searches over all blocks at once. Every
-    (earlier event, probe) pair is counted at exactly one level, the one where
-    they first fall into different halves. ``limits`` is a list of arrays,
-    one value per probe each.
+    each group's items are cut into blocks of ``2**(l+1)`` consecutive
+    positions, and events in the left half of a block are counted for probes
+    in its right half, with one sort and binary searches over all blocks of
+    all groups at once. Every (earlier event, probe) pair of a group is
+    counted at exactly one level, the one where they first fall into
+    different halves. ``group`` and ``pr_group`` are dense group codes of the
+    events and probes; ``limits`` is a list of arrays, one value per probe.
     """
     n_pr = len(order_pr)
     counts = [np.zeros(n_pr, dtype="int64") for _ in limits]
@@ -80,15 +87,18 @@ def _earlier_below(order_ev, s_ev, a_ev, order_pr, limits):
         ev_left = ((order_ev >> level) & 1) == 0
         pr_right = ((order_pr >> level) & 1) == 1
         if ev_left.any() and pr_right.any():
-            ev_block = order_ev[ev_left] >> (level + 1)
-            keys = ev_block * span + rel_ev[ev_left]
+            width = (top >> (level + 1)) + 1
+            ev_cell = group[ev_left] * width + (order_ev[ev_left] >> (level + 1))
+            pr_cell = pr_group[pr_right] * width + (order_pr[pr_right] >> (level + 1))
+            cells, cell_id = np.unique(np.concatenate([ev_cell, pr_cell]), return_inverse=True)
+            ev_id, pr_id = cell_id[: len(ev_cell)], cell_id[len(ev_cell):]
+            keys = ev_id * span + rel_ev[ev_left]
             sort = np.argsort(keys, kind="stable")
             keys = keys[sort]
             cum = np.concatenate(([0], np.cumsum(a_ev[ev_left][sort])))
-            pr_block = order_pr[pr_right] >> (level + 1)
-            start = np.searchsorted(keys, pr_block * span, side="left")
+            start = np.searchsorted(keys, pr_id * span, side="left")
             for i, lim in enumerate(rel_lim):
-                stop = np.searchsorted(keys, pr_block * span + lim[pr_right], side="right")
+                stop = np.searchsorted(keys, pr_id * span + lim[pr_right], side="right")
                 counts[i][pr_right] += stop - start
                 sums[i][pr_right] += cum[stop] - cum[start]
         level += 1
@@ -96,22 +106,36 @@ def _earlier_below(order_ev, s_ev, a_ev, order_pr, limits):
 
 
 def _within_batch(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per customer: for each probe, counts and cent sums of events that arrived no later, per horizon."""
+    """For each probe: counts and cent sums of its customer's events that arrived no later, per horizon.
+
+    ``pdf`` holds the events and probes of any number of customers.
+    """
     probes = pdf[pdf["role"] == 1]
     events = pdf[(pdf["role"] == 0) & pdf["cents"].notna() & pdf["s"].notna()]
-    # One arrival order for events and probes; at equal arrival, events first,
-    # so an event arriving with the probe counts for it.
-    arrival = np.concatenate([events["ing"].to_numpy(dtype="int64"), probes["ing"].to_numpy(dtype="int64")])
+    both = pd.concat([events, probes])
+    cust = pd.factorize(both[KEY], use_na_sentinel=False)[0].astype("int64")
+    # Positions by arrival within each customer; at equal arrival events come
+    # first, so an event arriving with the probe counts for it.
     kind = np.concatenate([np.zeros(len(events), "int64"), np.ones(len(probes), "int64")])
-    rank = np.empty(len(arrival), dtype="int64")
-    rank[np.lexsort((kind, arrival))] = np.arange(len(arrival))
+    arrival = both["ing"].to_numpy(dtype="int64")
+    order = np.lexsort((kind, arrival, cust))
+    first_of = np.zeros(len(both), dtype="int64")
+    sorted_cust = cust[order]
+    starts = np.flatnonzero(np.r_[True, sorted_cust[1:] != sorted_cust[:-1]])
+    first_of[starts] = starts
+    first_of = np.maximum.accumulate(first_of)
+    rank = np.empty(len(both), dtype="int64")
+    rank[order] = np.arange(len(both)) - first_of
+    n_ev = len(events)
     pr_s = probes["s"].to_numpy(dtype="int64")
     limits = [pr_s - 1] + [pr_s - n - 1 for _, n in HORIZONS]
     counts, sums = _earlier_below(
-        rank[: len(events)],
+        cust[:n_ev],
+        rank[:n_ev],
         events["s"].to_numpy(dtype="int64"),
         events["cents"].to_numpy(dtype="int64"),
-        rank[len(events):],
+        rank[n_ev:],
+        cust[n_ev:],
         limits,
     )
     out = {"tx_id": probes["tx_id"].to_numpy(dtype="int64")}
@@ -135,6 +159,7 @@ class ScoringStream:
         self.arrivals = f"{self.root}/arrivals"
         self.scores = f"{self.root}/scores"
         self.hot_rows = hot_rows
+        self._held: list[DataFrame] = []
 
     def _earlier(self, batch_id: int) -> DataFrame | None:
         if not path_exists(self.spark, self.arrivals):
@@ -157,14 +182,14 @@ class ScoringStream:
             .agg(F.min_by(payload, order).alias("__p"))
             .select("tx_id", *[F.col(f"__p.{c}").alias(c) for c in FEED_COLUMNS if c != "tx_id"])
         )
-        probes = materialize(probes)
+        probes = probes.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(probes)
 
         # Earlier batches: rows that arrived before every row of this batch
         # count for every probe, an ordinary window with the probes counting
         # for nobody. Earlier rows arriving later than that (ties at a batch
         # boundary, files picked out of order) join this batch's rows below.
         cols = ["tx_id", KEY, "tx_ts", "tx_amount"]
-        probe_rows = probes.select(*cols, F.lit(False).alias("__counted"), F.lit(True).alias("__probe"))
         late = None
         if earlier is not None:
             # Bounds travel as epoch microseconds, independent of any time zone.
@@ -180,15 +205,23 @@ class ScoringStream:
             settled = relevant.where(F.col("ingested_at") <= first_in)
             late = relevant.where(F.col("ingested_at") > first_in)
             history = settled.select(*cols, F.lit(True).alias("__counted"), F.lit(False).alias("__probe"))
+            probe_rows = probes.select(*cols, F.lit(False).alias("__counted"), F.lit(True).alias("__probe"))
             both = history.unionByName(probe_rows)
+            past = trailing_windows(
+                both, KEY, "tx_ts", "tx_amount", counted="__counted", hot_rows=self.hot_rows, exact_sums=True
+            )
+            past = past.where("__probe").select(
+                "tx_id",
+                *[F.col(count_column("tx_amount", KEY, h)).alias(f"hc{i}") for i, (h, _) in enumerate(HORIZONS)],
+                *[F.col(sum_column("tx_amount", KEY, h)).alias(f"ha{i}") for i, (h, _) in enumerate(HORIZONS)],
+            )
         else:
-            both = probe_rows
-        past = trailing_windows(both, KEY, "tx_ts", "tx_amount", counted="__counted", hot_rows=self.hot_rows, exact_sums=True)
-        past = past.where("__probe").select(
-            "tx_id",
-            *[F.col(count_column("tx_amount", KEY, h)).alias(f"hc{i}") for i, (h, _) in enumerate(HORIZONS)],
-            *[F.col(sum_column("tx_amount", KEY, h)).alias(f"ha{i}") for i, (h, _) in enumerate(HORIZONS)],
-        )
+            # The first batch has no history: every earlier-batch count is zero.
+            past = probes.select(
+                "tx_id",
+                *[F.lit(0).cast("bigint").alias(f"hc{i}") for i in range(_W)],
+                *[F.lit(None).cast("decimal(28,2)").alias(f"ha{i}") for i in range(_W)],
+            )
 
         # This batch (and late earlier rows): arrival order matters.
         arrived = batch if late is None else batch.unionByName(late.select(*FEED_COLUMNS))
@@ -208,7 +241,15 @@ class ScoringStream:
             F.unix_micros("ingested_at").alias("ing"),
             F.lit(None).cast("long").alias("cents"),
         )
-        within = events.unionByName(asks).groupBy(KEY).applyInPandas(_within_batch, WITHIN_SCHEMA)
+        # Customers are hashed into buckets; each bucket is one vectorised call.
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        bucket = F.pmod(F.xxhash64(KEY), F.lit(buckets)).alias("__bucket")
+        within = (
+            events.unionByName(asks)
+            .select("*", bucket)
+            .groupBy("__bucket")
+            .applyInPandas(_within_batch, WITHIN_SCHEMA)
+        )
 
         joined = probes.join(past, "tx_id", "left").join(within, "tx_id", "left")
         outs = []
@@ -224,11 +265,19 @@ class ScoringStream:
         return joined.select(*FEED_COLUMNS, weekday_name("tx_ts").alias("day_of_the_week"), *outs)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.select(*FEED_COLUMNS))
-        earlier = self._earlier(batch_id)
-        scored = score(self.features(rows, earlier), self.model, keep=list(SCORE_COLUMNS[:5]))
-        overwrite_partitions(scored.withColumn("batch_id", F.lit(batch_id)), self.scores, ["batch_id"])
-        overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), self.arrivals, ["batch_id"])
+        # A micro-batch's lineage is one file scan, so keeping its rows (and
+        # the chosen probes) for the duration of the batch is enough; a lost
+        # block is recomputed from the files.
+        rows = batch.select(*FEED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        self._held = [rows]
+        try:
+            earlier = self._earlier(batch_id)
+            scored = score(self.features(rows, earlier), self.model, keep=list(SCORE_COLUMNS[:5]))
+            overwrite_partitions(scored.withColumn("batch_id", F.lit(batch_id)), self.scores, ["batch_id"])
+            overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), self.arrivals, ["batch_id"])
+        finally:
+            for df in self._held:
+                df.unpersist()
 
     def start(self, source: str, checkpoint: str, *, max_files_per_trigger: int | None = None):
         schema = read(self.spark, source).schema
