@@ -195,7 +195,7 @@ def explain(df: DataFrame, model: LinearModel, top_k: int | None = 5, keep: list
         )
         for name, attr in model.attributions()
     ]
-    ranked = F.array_sort(F.array(*entries))
+    ranked = F.sort_array(F.array(*entries))
     if top_k is not None:
         ranked = F.slice(ranked, 1, top_k)
     logit = model.logit()
