@@ -89,3 +89,29 @@ def test_threshold_sweep_laws(spark):
     assert {r["tp"] + r["fn"] for r in rows} == {3}
     at_half = next(r for r in rows if math.isclose(r["threshold"], 0.5))
     assert (at_half["tp"], at_half["fp"], at_half["fn"], at_half["tn"]) == (2, 1, 1, 2)
+
+
+def test_wide_categories_match_direct_sum(spark):
+    import random
+
+    rnd = random.Random(5)
+    weights = [("(intercept)", None, -1.0, None), ("tx_amount", None, 0.01, 20.0)]
+    weights += [("terminal_id", str(t), rnd.uniform(-2, 2), 0.001) for t in range(100, 300)]
+    weights += [("day_of_the_week", "Monday", 0.5, 0.2)]
+    model = LinearModel.from_rows(weights, "wide", 1)
+    assert model.wide("terminal_id") and not model.wide("day_of_the_week")
+    from decimal import Decimal
+
+    rows = [(i, None, 1, rnd.choice([150, 299, 5, None]), Decimal("12.50"), None, rnd.choice(["Monday", "Friday"]), 0, None)
+            for i in range(60)]
+    df = spark.createDataFrame(rows, ROW_SCHEMA)
+    table = {c: w for f, c, w, _ in weights if f == "terminal_id"}
+    got = {r["tx_id"]: r["logit"] for r in predict(df, model).collect()}
+    for tx_id, _, _, term, amount, _, day, _, _ in rows:
+        want = -1.0 + 0.01 * float(amount) + table.get(str(term), 0.0) + (0.5 if day == "Monday" else 0.0)
+        assert got[tx_id] == pytest.approx(want)
+    every = explain(df, model, top_k=None).collect()
+    by_row = {}
+    for r in every:
+        by_row.setdefault(r["tx_id"], [r["baseline"], r["logit"], 0.0])[2] += r["attribution"]
+    assert all(b + a == pytest.approx(lg) for b, lg, a in by_row.values())

@@ -17,10 +17,11 @@ rows plus one ``(intercept)`` row:
 attributions equals the logit (linear SHAP).
 
 The weights are collected to the driver and compiled into column
-expressions (category lookups become map literals). A weights table does not
-grow with the data: it is bounded by the features and the category cap of
-the encoding, so this costs no join and keeps scoring inside whole-stage
-code generation.
+expressions. A weights table does not grow with the data: it is bounded by
+the features and the category cap of the encoding. Small vocabularies
+become map literals inside the expression; wide ones (customer or terminal
+ids) are joined as a broadcast hash table of (text, weight), bounded by that
+cap, because a map literal is searched linearly for every row.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 INTERCEPT = "(intercept)"
-# Largest number of categories of one feature compiled into a map literal.
+# Largest number of categories of one feature scored by one model.
 MAX_CATEGORIES_PER_FEATURE = 200_000
+# Features with more categories than this are looked up by a broadcast join.
+MAP_LITERAL_CATEGORIES = 64
 
 
 @dataclass
@@ -104,11 +107,31 @@ class LinearModel:
         x = F.coalesce(F.col(feature).cast("double"), m)
         return F.lit(weight) * ((x - m) if centred else x)
 
+    def wide(self, feature: str) -> bool:
+        return len(self.categories.get(feature, ())) > MAP_LITERAL_CATEGORIES
+
+    def prepare(self, df: DataFrame) -> DataFrame:
+        """Attach the weight of each wide category feature's value as a helper column.
+
+        A left join with a broadcast table of at most the encoding's category
+        cap rows per feature; categories are unique, so no row is repeated.
+        """
+        for feature, cats in self.categories.items():
+            if not self.wide(feature):
+                continue
+            key, weight = f"__k_{feature}", f"__w_{feature}"
+            table = df.sparkSession.createDataFrame([(c, w) for c, w, _ in cats], f"`{key}` string, `{weight}` double")
+            df = df.join(F.broadcast(table), F.col(feature).cast("string") == F.col(key), "left").drop(key)
+        return df
+
     def _category_term(self, feature: str, centred: bool) -> Column:
         cats = self.categories[feature]
-        text = F.col(feature).cast("string")
-        lookup = F.create_map(*[x for c, w, _ in cats for x in (F.lit(c), F.lit(w))])
-        hit = F.coalesce(F.try_element_at(lookup, text), F.lit(0.0))
+        if self.wide(feature):
+            hit = F.coalesce(F.col(f"__w_{feature}"), F.lit(0.0))
+        else:
+            text = F.col(feature).cast("string")
+            lookup = F.create_map(*[x for c, w, _ in cats for x in (F.lit(c), F.lit(w))])
+            hit = F.coalesce(F.try_element_at(lookup, text), F.lit(0.0))
         if not centred:
             return hit
         shift = sum(w * (m if m is not None else 0.0) for _, w, m in cats)
@@ -162,7 +185,7 @@ def score(df: DataFrame, model: LinearModel, threshold: float = 0.5, keep: list[
     """
     keep = list(df.columns) if keep is None else keep
     logit = model.logit()
-    staged = df.select(*keep, logit.alias("logit"))
+    staged = model.prepare(df).select(*keep, logit.alias("logit"))
     prob = sigmoid(F.col("logit"))
     return staged.select(
         *keep,
@@ -199,7 +222,7 @@ def explain(df: DataFrame, model: LinearModel, top_k: int | None = 5, keep: list
     if top_k is not None:
         ranked = F.slice(ranked, 1, top_k)
     logit = model.logit()
-    staged = df.select(*keep, logit.alias("logit"), ranked.alias("__ranked"))
+    staged = model.prepare(df).select(*keep, logit.alias("logit"), ranked.alias("__ranked"))
     return staged.select(
         *keep,
         "logit",
@@ -229,7 +252,7 @@ def feature_importance(df: DataFrame, model: LinearModel) -> DataFrame:
     for i, (name, attr) in enumerate(model.attributions()):
         names.append(name)
         aggs += [F.avg(F.abs(attr)).alias(f"__abs{i}"), F.avg(attr).alias(f"__avg{i}")]
-    one = df.agg(*aggs)
+    one = model.prepare(df).agg(*aggs)
     stacked = one.select(
         F.col("__rows").alias("rows"),
         F.inline(
