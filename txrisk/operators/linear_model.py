@@ -5,7 +5,8 @@ A model version is a small table of ``(feature, category, weight, mean)``
 rows plus one ``(intercept)`` row:
 
 * a row with a null category is a number: it adds ``weight * x``, where ``x``
-  is the feature column as a double and a null ``x`` takes ``mean``;
+  is the feature column as a double and a null ``x`` takes ``mean`` (a null
+  ``mean`` counts as 0);
 * a row with a category adds ``weight`` when the feature's text equals the
   category exactly (ids compare as decimal text); null or unlisted values add
   nothing.
@@ -103,7 +104,8 @@ class LinearModel:
 
     def _number_term(self, feature: str, centred: bool) -> Column:
         weight, mean = self.numbers[feature]
-        m = F.lit(mean).cast("double")
+        # A missing mean counts as 0, here and in the baseline.
+        m = F.lit(mean if mean is not None else 0.0).cast("double")
         x = F.coalesce(F.col(feature).cast("double"), m)
         return F.lit(weight) * ((x - m) if centred else x)
 

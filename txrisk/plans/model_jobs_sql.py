@@ -4,7 +4,9 @@ The model is read from ``model_weights`` and ``model_registry``; the current
 version is the highest ``fraud_detector`` version whose aliases contain
 ``experimental``. Feature rows are numbered, unpivoted to one row per
 ``(row, feature)`` and joined with the weights, which states the scoring rule
-of :mod:`txrisk.operators.linear_model` without compiling it.
+of :mod:`txrisk.operators.linear_model` without compiling it. A missing
+``mean`` counts as 0. Sums run in a fixed order, so identical rows get
+bit-identical scores and tie exactly, as they do in Spark.
 """
 
 from __future__ import annotations
@@ -57,17 +59,18 @@ mv AS (SELECT DISTINCT model_name, version FROM w),
 long AS ({_long("feats")}),
 terms AS (
   SELECT l.rid, w.model_name, w.version, w.feature,
-    SUM(CASE WHEN w.category IS NULL THEN w.weight * COALESCE(l.x, w.mean)
-             WHEN l.txt = w.category THEN w.weight ELSE 0 END) AS term,
-    SUM(CASE WHEN w.category IS NULL THEN w.weight * (COALESCE(l.x, w.mean) - w.mean)
-             WHEN l.txt = w.category THEN w.weight * (1 - w.mean) ELSE -w.weight * w.mean END) AS attribution
+    SUM(CASE WHEN w.category IS NULL THEN w.weight * COALESCE(l.x, w.mean, 0)
+             WHEN l.txt = w.category THEN w.weight ELSE 0 END ORDER BY w.category) AS term,
+    SUM(CASE WHEN w.category IS NULL THEN w.weight * (COALESCE(l.x, w.mean, 0) - COALESCE(w.mean, 0))
+             WHEN l.txt = w.category THEN w.weight * (1 - COALESCE(w.mean, 0))
+             ELSE -w.weight * COALESCE(w.mean, 0) END ORDER BY w.category) AS attribution
   FROM long AS l JOIN w ON l.feature = w.feature
   GROUP BY l.rid, w.model_name, w.version, w.feature
 ),
-sums AS (SELECT rid, model_name, version, SUM(term) AS s FROM terms GROUP BY rid, model_name, version),
+sums AS (SELECT rid, model_name, version, SUM(term ORDER BY feature) AS s FROM terms GROUP BY rid, model_name, version),
 icpt AS (SELECT model_name, version, SUM(weight) AS b0 FROM w WHERE feature = '(intercept)' GROUP BY model_name, version),
 base AS (
-  SELECT model_name, version, SUM(CASE WHEN feature = '(intercept)' THEN weight ELSE weight * mean END) AS baseline
+  SELECT model_name, version, SUM(CASE WHEN feature = '(intercept)' THEN weight ELSE weight * COALESCE(mean, 0) END) AS baseline
   FROM w GROUP BY model_name, version
 ),
 scored AS (
