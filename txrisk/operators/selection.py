@@ -85,3 +85,20 @@ def holdout_split(df: DataFrame, id_col: str = "tx_id", share: int = 20) -> Data
     return df.where(F.col("tx_fraud").isNotNull()).select(
         id_col, "tx_fraud", F.when(holdout_flag(id_col, share), "holdout").otherwise("train").alias("split")
     )
+
+
+# Largest key set broadcast to a scan by :func:`keep_keys`.
+BROADCAST_KEYS = 2_000_000
+
+
+def keep_keys(big: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAST_KEYS) -> DataFrame:
+    """Rows of ``big`` whose ``key`` occurs in ``keys`` (null keys match each other).
+
+    The distinct keys are counted first; up to ``limit`` of them are
+    broadcast, so ``big`` is filtered during its scan without a shuffle.
+    Beyond that, a shuffle semi-join.
+    """
+    distinct = keys.select(F.col(key).alias("__key")).distinct()
+    small = distinct.count() <= limit
+    right = F.broadcast(distinct) if small else distinct
+    return big.join(right, big[key].eqNullSafe(right["__key"]), "left_semi")

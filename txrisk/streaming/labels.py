@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.feed_quality import first_deliveries
 from txrisk.operators.labels import known_ids, merge_labels, split_reports
+from txrisk.operators.selection import keep_keys
 from txrisk.sources.tables import overwrite, overwrite_partitions, path_exists, read
 
 CHANGE_SCHEMA = "tx_id bigint, tx_fraud bigint, reported_at timestamp, batch_id int"
@@ -36,7 +37,9 @@ class LabelStream:
         self.labels = f"{self.root}/txlabels"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        valid, quarantined = split_reports(batch, known_ids(self.feed))
+        # Only the batch's payment ids are looked up in the feed.
+        ids = known_ids(keep_keys(self.feed.select("tx_id"), batch, "tx_id"))
+        valid, quarantined = split_reports(batch, ids)
         winners = valid.groupBy("tx_id").agg(F.max(F.struct("reported_at", "tx_fraud")).alias("__w")).select(
             "tx_id", F.col("__w.tx_fraud").alias("tx_fraud"), F.col("__w.reported_at").alias("reported_at")
         )

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.time import weekday_name
 from txrisk.operators.linear_model import LinearModel, score
+from txrisk.operators.selection import keep_keys
 from txrisk.operators.windows import HORIZONS, count_column, sum_column, trailing_windows
 from txrisk.plans.features import LONGEST_HORIZON
 from txrisk.sources.feed import FEED_COLUMNS
@@ -197,10 +198,8 @@ class ScoringStream:
                 F.min(F.unix_micros("tx_ts")), F.max(F.unix_micros("tx_ts")), F.min(F.unix_micros("ingested_at"))
             ).first()
             start = F.timestamp_micros(F.lit(lo_us) - F.lit(LONGEST_HORIZON * 1_000_000))
-            keys = probes.select(KEY).distinct()
-            relevant = earlier.where(F.col("tx_ts").between(start, F.timestamp_micros(F.lit(hi_us)))).join(
-                keys, earlier[KEY].eqNullSafe(keys[KEY]), "left_semi"
-            )
+            window = earlier.where(F.col("tx_ts").between(start, F.timestamp_micros(F.lit(hi_us))))
+            relevant = keep_keys(window, probes, KEY)
             first_in = F.timestamp_micros(F.lit(first_us))
             settled = relevant.where(F.col("ingested_at") <= first_in)
             late = relevant.where(F.col("ingested_at") > first_in)
