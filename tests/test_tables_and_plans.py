@@ -83,3 +83,18 @@ def test_keep_keys_both_ways(spark, limit):
     keys = spark.createDataFrame([(1,), (None,), (1,), (9,)], "k bigint")
     got = sorted(r["v"] for r in keep_keys(big, keys, "k", limit=limit).collect())
     assert got == ["a", "c", "e"]
+
+
+def test_features_from_ingested_tables_prune_partitions(spark, small_dir, scratch):
+    feed = read_table(spark, small_dir, "tx_raw")
+    sources = {n: read_table(spark, small_dir, n) for n in ("customer_profiles", "terminal_profiles", "customer_terminals")}
+    tx = ingest.ingest_job(spark, feed, sources, scratch + "/lake")
+    lb = read(spark, scratch + "/lake/tx/txlabels")
+    for history in ("filtered", "full"):
+        from_tables = feat.scoring_features_from(tx, lb, history=history)
+        assert "PartitionFilters: [isnotnull(tx_date" in _plan(from_tables)
+        direct = feat.scoring_features(feed, history=history)
+        assert sorted(map(tuple, from_tables.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
+    trained = feat.training_features_from(tx, lb, std.AS_OF)
+    assert "PartitionFilters: [isnotnull(tx_date" in _plan(trained)
+    assert trained.count() == feat.training_features(feed, std.AS_OF).count()

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.time import as_timestamp, weekday_name
+from txrisk.functions.time import as_date, as_timestamp, weekday_name
 from txrisk.operators.selection import attach_labels, cutoff_instant, latest_date, on_date, row_cap
 from txrisk.operators.windows import HORIZONS, snapshot_windows, trailing_windows, window_columns
 from txrisk.sources.feed import labels, transactions
@@ -54,6 +54,11 @@ def add_features(joined: DataFrame, profile: DataFrame | None = None, hot_rows:
     return trailing_windows(with_day, "customer_id", "tx_ts", "tx_amount", profile=profile, hot_rows=hot_rows)
 
 
+def _on_partitions(tx: DataFrame, condition) -> DataFrame:
+    """Add a filter on the ``tx_date`` partition column when the table has one (partition pruning)."""
+    return tx.where(condition) if "tx_date" in tx.columns else tx
+
+
 def training_features(
     feed: DataFrame,
     as_of,
@@ -68,13 +73,34 @@ def training_features(
     ``as_of`` is a date (text, ``date`` or column); null times drop. No upper
     bound, so rows after ``as_of`` pass. ``limit`` keeps a repeatable subset.
     """
-    tx, lb = transactions(feed), labels(feed)
+    return training_features_from(
+        transactions(feed), labels(feed), as_of, lookback_days=lookback_days, history=history, limit=limit, hot_rows=hot_rows
+    )
+
+
+def training_features_from(
+    tx: DataFrame,
+    lb: DataFrame,
+    as_of,
+    *,
+    lookback_days: int = LOOKBACK_DAYS,
+    history: str = "filtered",
+    limit: int | None = None,
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """:func:`training_features` from a transactions table and a labels table.
+
+    A transactions table partitioned by ``tx_date`` (as ingest writes it) is
+    also filtered on that column, so only the needed date folders are read.
+    """
     start = cutoff_instant(as_of, lookback_days)
+    cut = F.date_sub(as_date(as_of), lookback_days)
     if history == "filtered":
-        kept = tx.where(F.col("tx_ts") >= start)
+        kept = _on_partitions(tx, F.col("tx_date") > cut).where(F.col("tx_ts") >= start)
         out = add_features(attach_labels(kept, lb), profile=kept, hot_rows=hot_rows)
     elif history == "full":
-        seen = tx.where(F.col("tx_ts") >= _reach_back(start))
+        reach = _reach_back(start)
+        seen = _on_partitions(tx, F.col("tx_date") >= F.to_date(reach)).where(F.col("tx_ts") >= reach)
         out = add_features(attach_labels(seen, lb), profile=seen, hot_rows=hot_rows).where(F.col("tx_ts") >= start)
     else:
         raise ValueError(f"history must be 'filtered' or 'full', not {history!r}")
@@ -96,18 +122,33 @@ def scoring_features(
     not change the set of times). An empty feed, or one without times, gives
     no rows.
     """
-    tx, lb = transactions(feed), labels(feed)
+    return scoring_features_from(transactions(feed), labels(feed), history=history, day=day, limit=limit, hot_rows=hot_rows)
+
+
+def scoring_features_from(
+    tx: DataFrame,
+    lb: DataFrame,
+    *,
+    history: str = "filtered",
+    day=None,
+    limit: int | None = None,
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """:func:`scoring_features` from a transactions table and a labels table (pruned by ``tx_date`` if present)."""
     if day is None:
         day = latest_date(tx)
     if day is None:
         return add_features(attach_labels(tx, lb)).select(*FEATURE_COLUMNS).limit(0)
     keep = on_date("tx_ts", day)
+    the_day = F.lit(str(day)).cast("date")
     if history == "filtered":
-        kept = tx.where(keep)
+        kept = _on_partitions(tx, F.col("tx_date") == the_day).where(keep)
         out = add_features(attach_labels(kept, lb), profile=kept, hot_rows=hot_rows)
     elif history == "full":
-        start = F.lit(str(day)).cast("date").cast("timestamp")
-        seen = tx.where((F.col("tx_ts") >= _reach_back(start)) & F.col("tx_ts").isNotNull())
+        reach = _reach_back(the_day.cast("timestamp"))
+        seen = _on_partitions(tx, F.col("tx_date") >= F.to_date(reach)).where(
+            (F.col("tx_ts") >= reach) & F.col("tx_ts").isNotNull()
+        )
         out = add_features(attach_labels(seen, lb), profile=seen, hot_rows=hot_rows).where(keep)
     else:
         raise ValueError(f"history must be 'filtered' or 'full', not {history!r}")
