@@ -73,13 +73,13 @@ def test_training_job_writes_in_order(spark, mid_dir, scratch):
     assert store.resolve("fraud_detector") == 4
     model = store.model("fraud_detector")
     expl = spark.read.parquet(result.explanations_path)
-    # Repeated feature rows are identical, so each group holds whole copies of one row's ranking.
-    per_row = expl.groupBy("tx_id", "tx_ts", "customer_id", "logit", "baseline").agg(
-        F.sum("attribution").alias("a"), F.count(F.lit(1)).alias("n"), F.max("rank").alias("k")
-    )
-    copies = F.col("n") / F.col("k")
-    worst = per_row.agg(F.max(F.abs(F.col("baseline") + F.col("a") / copies - F.col("logit")))).first()[0]
+    assert expl.count() == spark.read.parquet(result.features_path).count()
+    total = F.aggregate("attributions", F.lit(0.0), lambda acc, e: acc + e["attribution"])
+    worst = expl.agg(F.max(F.abs(F.col("baseline") + total - F.col("logit")))).first()[0]
     assert worst < 1e-9
+    first = expl.first()["attributions"]
+    magnitudes = [round(abs(e["attribution"]), 6) for e in first]
+    assert magnitudes == sorted(magnitudes, reverse=True)
     logged = spark.read.parquet(scratch + "/out/metrics_history").collect()
     assert {r["model_version"] for r in logged} == {4} and len(logged) == 6
     assert len(model.features) >= 10

@@ -242,6 +242,36 @@ def explain(df: DataFrame, model: LinearModel, top_k: int | None = 5, keep: list
     )
 
 
+def explain_ranked(df: DataFrame, model: LinearModel, keep: list[str] | None = None) -> DataFrame:
+    """One row per input row: logit, probability, baseline and every feature's attribution.
+
+    ``attributions`` is an array of ``(feature, attribution)`` in rank order
+    (absolute attribution rounded to six decimals, descending, ties by
+    name), so one stored row carries the whole explanation and the table
+    stays as long as its input.
+    """
+    keep = ["tx_id", "tx_ts", "customer_id"] if keep is None else keep
+    entries = [
+        F.struct(
+            (-F.abs(F.round(attr, 6))).alias("order"),
+            F.lit(name).alias("feature"),
+            attr.alias("attribution"),
+        )
+        for name, attr in model.attributions()
+    ]
+    ranked = F.transform(
+        F.sort_array(F.array(*entries)), lambda e: F.struct(e["feature"].alias("feature"), e["attribution"].alias("attribution"))
+    )
+    staged = model.prepare(df).select(*keep, model.logit().alias("logit"), ranked.alias("attributions"))
+    return staged.select(
+        *keep,
+        "logit",
+        sigmoid(F.col("logit")).alias("probability"),
+        F.lit(model.baseline()).alias("baseline"),
+        "attributions",
+    )
+
+
 def feature_importance(df: DataFrame, model: LinearModel) -> DataFrame:
     """Average absolute and signed attribution of every model feature over ``df``.
 

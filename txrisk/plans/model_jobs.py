@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from txrisk.functions.time import as_timestamp, utc_date
 from txrisk.operators.encoding import CATEGORY_CAP, fit_encoding
-from txrisk.operators.linear_model import LinearModel, explain, predict
+from txrisk.operators.linear_model import LinearModel, explain_ranked, predict
 from txrisk.operators.metrics import daily_metrics, evaluate
 from txrisk.operators.selection import holdout_flag
 from txrisk.operators.training import fit_logistic
@@ -87,10 +87,6 @@ def evaluate_versions(features: DataFrame, weights: DataFrame) -> DataFrame:
     return out.select("model_name", F.col("model_version").alias("version"), "metric", "value")
 
 
-def explain_rows(features: DataFrame, model: LinearModel, top_k: int | None = 5) -> DataFrame:
-    return explain(features, model, top_k)
-
-
 @dataclass
 class TrainingResult:
     version: int
@@ -116,9 +112,10 @@ def training_job(
 
     Writes ``feature_table`` (overwrite), the new version's weights and then
     its registry row, appends to ``metrics_history`` and overwrites
-    ``explanations`` (every feature's attribution, ranked, so each row's
-    baseline plus attributions equals its logit). Raises on empty or
-    one-class training data, before anything is registered.
+    ``explanations``: one row per feature row with every feature's
+    attribution in rank order, so each row's baseline plus attributions
+    equals its logit. Raises on empty or one-class training data, before
+    anything is registered.
     """
     features = overwrite(training_features(feed, as_of, history=history), f"{out_root}/feature_table")
     _, weights = fit_model(features)
@@ -127,7 +124,7 @@ def training_job(
     metrics = evaluate_model(features, model)
     log_metrics(metrics, f"{out_root}/metrics_history", run_id=run_id, experiment=experiment, labels=labels, version=version)
     explanations_path = f"{out_root}/explanations"
-    overwrite(explain_rows(features, model, top_k=None), explanations_path)
+    overwrite(explain_ranked(features, model), explanations_path)
     result = metrics.select(F.lit(version).cast("bigint").alias("model_version"), "metric", "value")
     return TrainingResult(version, result, f"{out_root}/feature_table", explanations_path)
 
