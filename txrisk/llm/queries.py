@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.llm import hilbert_sharding, url_filter, warc_archive
+from txrisk.llm import bpe, hilbert_sharding, quality_rules, url_filter, warc_archive
 from txrisk.session import configure, run_folder
 from txrisk.sources.feed import read_table
 
@@ -34,3 +36,14 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc_archive.read_archive(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
     )
+
+
+def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality counts and whether the adaptive rules keep it."""
+    return quality_rules.quality_report(read_table(configure(spark), data_dir, "documents"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded with the 50,000-token byte-level vocabulary and decoded again."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return bpe.encoding_digests(read_table(configure(spark), data_dir, "documents"), vocabulary)
