@@ -6,7 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.llm import bpe, hilbert_sharding, quality_rules, url_filter, warc_archive
+from txrisk.llm import (
+    bpe,
+    hilbert_sharding,
+    minhash_dedup,
+    quality_rules,
+    suffix_dedup,
+    url_filter,
+    warc_archive,
+)
 from txrisk.session import configure, run_folder
 from txrisk.sources.feed import read_table
 
@@ -47,3 +55,13 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded with the 50,000-token byte-level vocabulary and decoded again."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return bpe.encoding_digests(read_table(configure(spark), data_dir, "documents"), vocabulary)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component of near duplicates and whether it represents it."""
+    return minhash_dedup.near_duplicates(read_table(configure(spark), data_dir, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing all repeated 200-byte strings leaves of every document."""
+    return suffix_dedup.repeats_report(read_table(configure(spark), data_dir, "documents"))
