@@ -222,7 +222,8 @@ def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text:
     @F.arrow_udf(T.StringType())
     def decode(arrays: pa.Array) -> pa.Array:
         encoder = _encoder(shared.value)
-        return pa.array(encoder.decode_batch([np.array(a.as_py() or [], dtype="<u4").tobytes() for a in arrays]), pa.binary()).cast(pa.string())
+        tokens = [a.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes() if a.is_valid else b"" for a in arrays]
+        return pa.array(encoder.decode_batch(tokens), pa.binary()).cast(pa.string())
 
     return df.withColumn(text, decode(ids))
 

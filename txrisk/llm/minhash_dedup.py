@@ -230,3 +230,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     return prints.join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
     )
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of every component, with all its columns; rows without ``doc_id`` stay."""
+    kept = near_duplicates(documents).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    chosen = documents.join(stage(kept, "kept-ids"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return chosen.unionByName(documents.where("doc_id IS NULL"))

@@ -122,9 +122,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     ``quality.base_failed`` marks documents under ``MIN_WORDS`` words or with
     over half their words in repeated windows. ``quality.kept`` is false for
     those and for documents above any threshold of their language and source.
-    A null text counts as empty; null languages and sources are groups of
+    A column named ``quality`` is replaced. A null text counts as empty; null languages and sources are groups of
     their own. Base failures don't enter the sketches.
     """
+    documents = documents.drop("quality")
     measured = documents.withColumn("quality", measure("text"))
     m = F.col("quality")
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.llm import (
     bpe,
+    decontamination,
     hilbert_sharding,
     minhash_dedup,
+    quality_classifier,
     quality_rules,
     suffix_dedup,
     url_filter,
@@ -65,3 +67,15 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing all repeated 200-byte strings leaves of every document."""
     return suffix_dedup.repeats_report(read_table(configure(spark), data_dir, "documents"))
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, and the share of its shingles found there."""
+    tables = (read_table(configure(spark), data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_items(*tables)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's learned quality score; a third of the labels is held out."""
+    tables = (read_table(configure(spark), data_dir, name) for name in ("documents", "labels"))
+    return quality_classifier.held_out_scores(*tables)

@@ -239,3 +239,17 @@ def repeats_report(documents: DataFrame) -> DataFrame:
     return remove_repeats(documents.select("doc_id", "text")).select(
         "doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.text", 256).alias("kept_sha256")
     )
+
+
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """``documents`` with the repeated strings cut out of ``text`` (and ``n_chars``, where present, brought up to date).
+
+    A character that a cut splits goes too, together with any U+FFFD of that text.
+    """
+    cut = remove_repeats(documents)
+    left = F.col("cut.text").cast("string")
+    whole = F.when(F.is_valid_utf8(left), left).otherwise(F.replace(F.make_valid_utf8(left), F.lit("\ufffd"), F.lit("")))
+    edited = cut.withColumn("text", F.when(F.col("cut.n_removed") > 0, whole).otherwise(F.col("text")))
+    if "n_chars" in documents.columns:
+        edited = edited.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
+    return edited.select(*documents.columns)
