@@ -139,9 +139,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, group in grouped([t or b"" for t in batch["text"].to_pylist()]):
             owner, hashes = shingle_sets(group)
-            bounds = np.searchsorted(owner, np.arange(len(group) + 1)).tolist()
-            sets = [hashes[i:j].tobytes() for i, j in zip(bounds, bounds[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([batch["node"].slice(first, len(group)), pa.array(sets, pa.binary())], ["node", "shingles"])
+            bounds = np.searchsorted(owner, np.arange(len(group) + 1)).astype(np.int32)
+            sets = pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch["node"].slice(first, len(group)), sets], ["node", "shingles"])
 
 
 @F.arrow_udf(T.IntegerType())
@@ -151,41 +151,55 @@ def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x == y).sum(axis=1), pa.int32())
 
 
-@F.arrow_udf(T.LongType())
-def _common(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Size of the intersection of two sets."""
-    sets = ((np.frombuffer(x.as_py(), dtype=np.uint64), np.frombuffer(y.as_py(), dtype=np.uint64)) for x, y in zip(a, b, strict=True))
-    return pa.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in sets], pa.int64())
-
-
 def _could_link(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= LINK_PERCENT * F.greatest(a, b)
 
 
-class _Confirmer:
-    """Confirms candidate pairs of nodes on their full sets."""
+def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """Add ``column`` of ``table`` for both nodes of each pair."""
+    for side in ("a", "b"):
+        pairs = pairs.join(table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs
+
 
-    def __init__(self, nodes: DataFrame, documents: DataFrame, members: DataFrame):
-        self._signatures = nodes.select("node", "signature")
-        wanted = members.select("node").distinct()
-        texts = documents.select(F.col("doc_id").alias("node"), F.encode("text", "UTF-8").alias("text"))
-        self._sets = stage(texts.join(wanted, "node", "left_semi").mapInArrow(_sets, "node bigint, shingles binary"), "shingle-sets")
+def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose full sets are similar enough; pairs with unlike signatures are dismissed first."""
+    agree = _agreement("signature_a", "signature_b") >= LEAST_AGREEMENT * BANDS * ROWS
+    close = _with_both(pairs, nodes, "signature").where(agree).select("a", "b")
+    full = _with_both(close, sets, "shingles").withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
+    union = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
+    return stage(full.where(100 * F.col("common") >= LINK_PERCENT * union).select("a", "b"), "similar-pairs")
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        def with_both(df: DataFrame, table: DataFrame, column: str) -> DataFrame:
-            for side in ("a", "b"):
-                df = df.join(table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-            return df
 
-        close = with_both(pairs, self._signatures, "signature").where(
-            _agreement("signature_a", "signature_b") >= LEAST_AGREEMENT * BANDS * ROWS
-        )
-        full = with_both(close.select("a", "b"), self._sets, "shingles")
-        union = (F.octet_length("shingles_a") + F.octet_length("shingles_b")) / 8 - F.col("common")
-        return stage(
-            full.withColumn("common", _common("shingles_a", "shingles_b")).where(100 * F.col("common") >= LINK_PERCENT * union).select("a", "b"),
-            "similar-pairs",
-        )
+def _open_pairs(members: DataFrame, leaders: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that share a bucket but no component yet, and could still be linked.
+
+    In each bucket, only members outside the leader's component look for
+    partners. Shingles that no other open member has can't be common to a
+    pair, which bounds its similarity and rules out most pairs of near copies
+    that each have changes of their own.
+    """
+    component = F.coalesce("component", "node")
+    placed = members.join(groups, "node", "left").withColumn("component", component)
+    mains = leaders.withColumnRenamed("leader", "node").join(groups, "node", "left").select("key", component.alias("main"))
+    placed = stage(placed.join(mains, "key").select("key", "node", "n_shingles", "component", "main"), "placed-members")
+    keys = placed.where("component != main").select("key").distinct()
+    rest = stage(placed.join(keys, "key", "left_semi"), "open-buckets")
+
+    shingles = sets.join(rest.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    own = owners.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
+    sized = stage(rest.join(own, "node", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("own", F.lit(0))), "open-members")
+
+    def could_link(shared: Column, a: Column | str, b: Column | str) -> Column:
+        return 100 * shared >= LINK_PERCENT * (F.col(a) + F.col(b) - shared)
+
+    smallest = sized.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
+    seekers = sized.where("component != main").join(smallest, "key").where(could_link(F.col("shared"), "n_shingles", "smallest"))
+    others = sized.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "component", "shared")))
+    possible = could_link(F.least("shared", "shared_b"), "n_shingles", "n_shingles_b")
+    pairs = seekers.join(others, "key").where((F.col("component") != F.col("component_b")) & possible)
+    return pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -209,20 +223,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = stage(entries.join(buckets, "key"), "minhash-buckets")
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
     leaders = members.join(company, "node").groupBy("key").agg(F.max(F.struct("company", "node", "n_shingles")).alias("top"))
-    leaders = leaders.select("key", F.col("top.node").alias("leader"), F.col("top.n_shingles").alias("leader_size"))
+    leaders = stage(leaders.select("key", F.col("top.node").alias("leader"), F.col("top.n_shingles").alias("leader_size")), "leaders")
     stars = members.join(leaders, "key").where((F.col("node") != F.col("leader")) & _could_link("n_shingles", "leader_size"))
-    confirm = _Confirmer(nodes, documents, members)
     stars = stage(stars.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), "star-pairs")
-    links = confirm.links(stars)
-
-    groups = connected_components(links)
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rest = stage(placed.join(open_keys.select("key"), "key").select("key", "node", "n_shingles", "component"), "open-buckets")
-    other = rest.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "component")))
-    apart = (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & _could_link("n_shingles", "n_shingles_b")
-    pairs = rest.join(other, "key").where(apart).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
-    links = links.unionByName(confirm.links(pairs.join(stars, ["a", "b"], "left_anti")))
+
+    # Texts are shuffled by id whatever the number of members, so that cost grows evenly with the corpus.
+    texts = rows.withColumnRenamed("doc_id", "node").hint("merge").join(members.select("node").distinct(), "node", "left_semi")
+    sets = stage(texts.mapInArrow(_sets, "node bigint, shingles array<bigint>"), "shingle-sets")
+    links = _confirmed(stars, nodes, sets)
+    open_pairs = _open_pairs(members, leaders, connected_components(links), sets)
+    links = links.unionByName(_confirmed(open_pairs.join(stars, ["a", "b"], "left_anti"), nodes, sets))
 
     copies = equal.where("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     found = connected_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
