@@ -19,10 +19,8 @@ attributions equals the logit (linear SHAP).
 
 The weights are collected to the driver and compiled into column
 expressions. A weights table does not grow with the data: it is bounded by
-the features and the category cap of the encoding. Small vocabularies
-become map literals inside the expression; wide ones (customer or terminal
-ids) are joined as a broadcast hash table of (text, weight), bounded by that
-cap, because a map literal is searched linearly for every row.
+the features and the category cap of the encoding. Categories are joined as
+a small table of (text, weight).
 """
 
 from __future__ import annotations
@@ -34,10 +32,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 INTERCEPT = "(intercept)"
-# Largest number of categories of one feature scored by one model.
-MAX_CATEGORIES_PER_FEATURE = 200_000
-# Features with more categories than this are looked up by a broadcast join.
-MAP_LITERAL_CATEGORIES = 64
 
 
 @dataclass
@@ -73,9 +67,6 @@ class LinearModel:
                 numbers[feature] = (float(weight), None if mean is None else float(mean))
             else:
                 categories.setdefault(feature, []).append((category, float(weight), None if mean is None else float(mean)))
-        for feature, cats in categories.items():
-            if len(cats) > MAX_CATEGORIES_PER_FEATURE:
-                raise ValueError(f"feature {feature} has {len(cats)} categories, more than a scoring map can hold")
         return cls(intercept, numbers, categories, version, name)
 
     @classmethod
@@ -109,31 +100,22 @@ class LinearModel:
         x = F.coalesce(F.col(feature).cast("double"), m)
         return F.lit(weight) * ((x - m) if centred else x)
 
-    def wide(self, feature: str) -> bool:
-        return len(self.categories.get(feature, ())) > MAP_LITERAL_CATEGORIES
-
     def prepare(self, df: DataFrame) -> DataFrame:
-        """Attach the weight of each wide category feature's value as a helper column.
+        """Attach the weight of each category feature's value as a helper column.
 
-        A left join with a broadcast table of at most the encoding's category
-        cap rows per feature; categories are unique, so no row is repeated.
+        A left join with a table of the feature's categories, which are
+        unique, so no row is repeated. Spark knows the table's size and
+        broadcasts it unless it is too large.
         """
         for feature, cats in self.categories.items():
-            if not self.wide(feature):
-                continue
             key, weight = f"__k_{feature}", f"__w_{feature}"
             table = df.sparkSession.createDataFrame([(c, w) for c, w, _ in cats], f"`{key}` string, `{weight}` double")
-            df = df.join(F.broadcast(table), F.col(feature).cast("string") == F.col(key), "left").drop(key)
+            df = df.join(table, F.col(feature).cast("string") == F.col(key), "left").drop(key)
         return df
 
     def _category_term(self, feature: str, centred: bool) -> Column:
         cats = self.categories[feature]
-        if self.wide(feature):
-            hit = F.coalesce(F.col(f"__w_{feature}"), F.lit(0.0))
-        else:
-            text = F.col(feature).cast("string")
-            lookup = F.create_map(*[x for c, w, _ in cats for x in (F.lit(c), F.lit(w))])
-            hit = F.coalesce(F.try_element_at(lookup, text), F.lit(0.0))
+        hit = F.coalesce(F.col(f"__w_{feature}"), F.lit(0.0))
         if not centred:
             return hit
         shift = sum(w * (m if m is not None else 0.0) for _, w, m in cats)

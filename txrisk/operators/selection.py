@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.hashing import id_bucket, id_md5
 from txrisk.functions.time import as_date, utc_date
 from txrisk.session import materialize
 
+# Hex digits that name a hash range of the row cap: at most 65,536 ranges.
+HASH_DIGITS = 4
+
 JOINED_COLUMNS = ("tx_ts", "tx_id", "customer_id", "terminal_id", "tx_amount", "tx_fraud")
 
 
@@ -24,13 +27,8 @@ def attach_labels(tx: DataFrame, labels: DataFrame, key: str = "tx_id") -> DataF
     return joined.select(*[c for c in JOINED_COLUMNS if c in joined.columns])
 
 
-def after_cutoff(ts: str, as_of, days: int) -> Column:
-    """UTC date of ``ts`` strictly after ``as_of`` minus ``days`` days (null times fail)."""
-    return utc_date(ts) > F.date_sub(as_date(as_of), days)
-
-
 def cutoff_instant(as_of, days: int) -> Column:
-    """First instant whose UTC date passes :func:`after_cutoff`."""
+    """First instant whose UTC date is after ``as_of`` minus ``days`` days."""
     return F.date_add(F.date_sub(as_date(as_of), days), 1).cast("timestamp")
 
 
@@ -54,25 +52,17 @@ def row_cap(df: DataFrame, n: int, id_col: str = "tx_id") -> DataFrame:
     """A repeatable top ``n``: rows ordered by the MD5 of the id's text, the id, then every column.
 
     A plain ordered limit sends ``n`` rows from every partition into one
-    merge task. MD5 values are uniform, so the first ``n`` rows almost surely
-    have an MD5 whose first 8 hex digits fall below about ``n / total`` of
-    their range: rows are first kept only below three times that share, and
-    the ordered limit runs on those. When fewer than ``n`` rows pass, it runs
-    on all rows instead, so the result is always exact. The input is
-    materialised once, as it is read by up to three passes.
+    merge task. MD5 values are uniform, so the rows are first counted by hash
+    range, from their ids alone (the other columns aren't computed for that),
+    and only the ranges that hold the first ``n`` rows are sorted.
     """
     order = [id_md5(id_col).asc(), F.col(id_col).asc_nulls_first()]
     order += [F.col(c).asc_nulls_first() for c in df.columns if c != id_col]
-    rows = materialize(df)
-    total = rows.count()
-    if total <= n:
-        return rows
-    bound = min(2**32, int(2**32 * min(1.0, 3.0 * n / total)) + 1)
-    head = F.conv(F.substring(id_md5(id_col), 1, 8), 16, 10).cast("bigint")
-    candidates = rows.where(head < F.lit(bound))
-    if candidates.count() >= n:
-        return candidates.orderBy(*order).limit(n)
-    return rows.orderBy(*order).limit(n)
+    prefix = F.coalesce(F.substring(id_md5(id_col), 1, HASH_DIGITS), F.lit(""))
+    ranges = df.groupBy(prefix.alias("prefix")).agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("prefix")) - F.col("n")
+    last = ranges.select("prefix", before.alias("before")).where(F.col("before") < n).agg(F.max("prefix")).first()[0]
+    return df.where(prefix <= F.lit(last)).orderBy(*order).limit(n)
 
 
 def holdout_flag(id_col: str = "tx_id", share: int = 20) -> Column:
@@ -87,18 +77,11 @@ def holdout_split(df: DataFrame, id_col: str = "tx_id", share: int = 20) -> Data
     )
 
 
-# Largest key set broadcast to a scan by :func:`keep_keys`.
-BROADCAST_KEYS = 2_000_000
-
-
-def keep_keys(big: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAST_KEYS) -> DataFrame:
+def keep_keys(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``big`` whose ``key`` occurs in ``keys`` (null keys match each other).
 
-    The distinct keys are counted first; up to ``limit`` of them are
-    broadcast, so ``big`` is filtered during its scan without a shuffle.
-    Beyond that, a shuffle semi-join.
+    The distinct keys are stored first, so the join is planned by their real
+    size in bytes: broadcast below Spark's threshold, else a shuffle semi-join.
     """
-    distinct = keys.select(F.col(key).alias("__key")).distinct()
-    small = distinct.count() <= limit
-    right = F.broadcast(distinct) if small else distinct
-    return big.join(right, big[key].eqNullSafe(right["__key"]), "left_semi")
+    distinct = materialize(keys.select(F.col(key).alias("__key")).distinct())
+    return big.join(distinct, big[key].eqNullSafe(distinct["__key"]), "left_semi")

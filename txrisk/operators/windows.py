@@ -53,9 +53,6 @@ HORIZONS: tuple[tuple[str, int], ...] = (
 # A key with more rows than this (and more than its fair share of one shuffle
 # partition) is split into time buckets.
 HOT_KEY_MIN_ROWS = 200_000
-# Upper bound on the number of hot keys broadcast to every task; the threshold
-# is raised until the hot list fits, so every key is still handled exactly.
-MAX_HOT_KEYS = 100_000
 
 
 def count_column(value: str, key: str, label: str) -> str:
@@ -82,19 +79,18 @@ def find_hot_keys(
     *,
     hot_rows: int | None = None,
     hot_min_rows: int = HOT_KEY_MIN_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> list[tuple]:
     """Keys of ``profile`` with more rows than the hot threshold, with a bucket width.
 
     Returns ``(key, width_seconds)`` pairs. The threshold is ``hot_rows`` when
     given, else the larger of ``hot_min_rows`` and one shuffle partition's
-    fair share of the rows. Runs one small aggregation (partial, then final);
-    only the hot keys, at most ``total / threshold`` of them, reach the driver.
+    fair share of the rows, so there are never more hot keys than shuffle
+    partitions. Only these keys reach the driver.
     """
-    memo_key = (profile.semanticHash(), key, ts, hot_rows, hot_min_rows, max_hot_keys)
+    memo_key = (profile.semanticHash(), key, ts, hot_rows, hot_min_rows)
     if memo_key in _HOT_MEMO:
         return _HOT_MEMO[memo_key]
-    found = _find_hot_keys(profile, key, ts, hot_rows, hot_min_rows, max_hot_keys)
+    found = _find_hot_keys(profile, key, ts, hot_rows, hot_min_rows)
     if len(_HOT_MEMO) >= 64:
         _HOT_MEMO.pop(next(iter(_HOT_MEMO)))
     _HOT_MEMO[memo_key] = found
@@ -106,12 +102,10 @@ def find_hot_keys(
 _HOT_MEMO: dict[tuple, list[tuple]] = {}
 
 
-def _find_hot_keys(profile, key, ts, hot_rows, hot_min_rows, max_hot_keys) -> list[tuple]:
+def _find_hot_keys(profile, key, ts, hot_rows, hot_min_rows) -> list[tuple]:
     spark = profile.sparkSession
     s = F.unix_seconds(F.col(ts))
-    stats = profile.groupBy(F.col(key).alias("k")).agg(
-        F.count(F.lit(1)).alias("n"), F.min(s).alias("lo"), F.max(s).alias("hi")
-    )
+    stats = profile.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
     total, biggest = stats.agg(F.sum("n"), F.max("n")).first()
     if not total:
         return []
@@ -121,14 +115,17 @@ def _find_hot_keys(profile, key, ts, hot_rows, hot_min_rows, max_hot_keys) -> li
     threshold = max(1, hot_rows)
     if biggest <= threshold:
         return []
-    while total / threshold > max_hot_keys:
-        threshold *= 2
-    hot = stats.where(F.col("n") > threshold).collect()
+    busy = stats.where(F.col("n") > threshold)
+    # Bucket widths follow the middle of a key's times: one stray time far away must not widen them.
+    times = profile.select(F.col(key).alias("__key"), s.alias("__s"))
+    times = times.join(F.broadcast(busy), times["__key"].eqNullSafe(busy["k"]))
+    middle = F.percentile_approx("__s", [0.05, 0.95], 1000).alias("middle")
+    hot = times.groupBy("k").agg(F.max("n").alias("n"), middle).collect()
     bucket_rows = max(1, threshold // 4)
     out = []
     for row in hot:
-        span = (row["hi"] - row["lo"] + 1) if row["hi"] is not None else 1
-        width = max(1, math.ceil(span * bucket_rows / row["n"]))
+        low, high = row["middle"] or (0, 0)
+        width = max(1, math.ceil((high - low + 1) / 0.9 * bucket_rows / row["n"]))
         out.append((row["k"], int(width)))
     return out
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.time import as_date, as_timestamp, weekday_name
 from txrisk.operators.selection import attach_labels, cutoff_instant, latest_date, on_date, row_cap
-from txrisk.operators.windows import HORIZONS, snapshot_windows, trailing_windows, window_columns
+from txrisk.operators.windows import HORIZONS, count_column, snapshot_windows, trailing_windows, window_columns
 from txrisk.sources.feed import labels, transactions
 
 LOOKBACK_DAYS = 365
@@ -61,7 +61,7 @@ def _on_partitions(tx: DataFrame, condition) -> DataFrame:
 
 def training_features(
     feed: DataFrame,
-    as_of,
+    as_of=None,
     *,
     lookback_days: int = LOOKBACK_DAYS,
     history: str = "filtered",
@@ -70,7 +70,7 @@ def training_features(
 ) -> DataFrame:
     """Transactions whose UTC date is after ``as_of - lookback_days``, with labels and features.
 
-    ``as_of`` is a date (text, ``date`` or column); null times drop. No upper
+    ``as_of`` is a date (text, ``date`` or column), by default today in UTC; null times drop. No upper
     bound, so rows after ``as_of`` pass. ``limit`` keeps a repeatable subset.
     """
     return training_features_from(
@@ -81,7 +81,7 @@ def training_features(
 def training_features_from(
     tx: DataFrame,
     lb: DataFrame,
-    as_of,
+    as_of=None,
     *,
     lookback_days: int = LOOKBACK_DAYS,
     history: str = "filtered",
@@ -93,6 +93,7 @@ def training_features_from(
     A transactions table partitioned by ``tx_date`` (as ingest writes it) is
     also filtered on that column, so only the needed date folders are read.
     """
+    as_of = F.current_date() if as_of is None else as_of
     start = cutoff_instant(as_of, lookback_days)
     cut = F.date_sub(as_date(as_of), lookback_days)
     if history == "filtered":
@@ -173,3 +174,31 @@ def velocity_features(feed: DataFrame, key: str = "customer_id", hot_rows: int |
 def customer_snapshot(feed: DataFrame, as_of_ts, key: str = "customer_id") -> DataFrame:
     """Each key's trailing windows as of one instant, for serving."""
     return snapshot_windows(feed, key, "tx_ts", "tx_amount", as_timestamp(as_of_ts))
+
+
+LABEL_LATENCY = 7 * 86_400
+
+
+def terminal_fraud_columns(latency_days: int = LABEL_LATENCY // 86_400) -> list[str]:
+    return [f"count_tx_fraud_by_terminal_id_{h}_{latency_days}d" for h, _ in HORIZONS]
+
+
+def terminal_fraud_features(feed: DataFrame, latency: int = LABEL_LATENCY, hot_rows: int | None = None) -> DataFrame:
+    """Known fraud at each payment's terminal over the trailing horizons, moved back by the time labels take.
+
+    A payment looks at the windows that ended ``latency`` seconds before it,
+    so no label that could still be missing at scoring time counts. One row
+    per feed row; a row without a time has no fraud behind it.
+    """
+    rows = feed.select("tx_id", "terminal_id", "tx_ts", "tx_fraud")
+    looks = rows.select(
+        "terminal_id",
+        F.timestamp_micros(F.unix_micros("tx_ts") - latency * 1_000_000).alias("at"),
+        F.lit(None).cast("bigint").alias("tx_fraud"),
+        F.struct("tx_id", "terminal_id", "tx_ts").alias("payment"),
+    )
+    frauds = rows.where("tx_fraud = 1 AND tx_ts IS NOT NULL").select("terminal_id", F.col("tx_ts").alias("at"), "tx_fraud")
+    both = looks.unionByName(frauds, allowMissingColumns=True)
+    counted = trailing_windows(both, "terminal_id", "at", "tx_fraud", hot_rows=hot_rows).where("payment IS NOT NULL")
+    names = zip(terminal_fraud_columns(latency // 86_400), HORIZONS, strict=True)
+    return counted.select("payment.*", *(F.col(count_column("tx_fraud", "terminal_id", h)).alias(name) for name, (h, _) in names))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from txrisk.functions.time import as_timestamp, utc_date
 from txrisk.operators.encoding import CATEGORY_CAP, fit_encoding
 from txrisk.operators.linear_model import LinearModel, explain_ranked, predict
-from txrisk.operators.metrics import daily_metrics, evaluate
+from txrisk.operators.metrics import METRICS, daily_metrics, evaluate
 from txrisk.operators.selection import holdout_flag
 from txrisk.operators.training import fit_logistic
 from txrisk.plans.features import FEATURE_COLUMNS, all_history_features, scoring_features, training_features
@@ -83,8 +83,11 @@ def evaluate_versions(features: DataFrame, weights: DataFrame) -> DataFrame:
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    out = evaluate(union, group=["model_name", "model_version"])
-    return out.select("model_name", F.col("model_version").alias("version"), "metric", "value")
+    out = evaluate(union, group=["model_name", "model_version"]).withColumnRenamed("model_version", "version")
+    # Versions keep their six rows when the holdout is empty.
+    expected = [(name, version, metric) for name, version in versions for metric in METRICS]
+    rows = features.sparkSession.createDataFrame(expected, "model_name string, version bigint, metric string")
+    return rows.join(out, ["model_name", "version", "metric"], "left").select("model_name", "version", "metric", "value")
 
 
 @dataclass
@@ -200,7 +203,7 @@ def backfill_scoring(feed: DataFrame, model: LinearModel, out_path: str | None =
     out = scored.select(utc_date("tx_ts").alias("tx_date"), *scored.columns)
     if out_path is None:
         return out
-    out.repartitionByRange("tx_date", "tx_ts").write.mode("overwrite").partitionBy("tx_date").parquet(out_path)
+    out.hint("rebalance", "tx_date").write.mode("overwrite").partitionBy("tx_date").parquet(out_path)
     stored = read(feed.sparkSession, out_path)
     return stored.select("tx_date", *scored.columns)
 

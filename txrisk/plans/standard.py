@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import feed_quality
+from txrisk.operators import compromises, feed_quality
 from txrisk.operators import labels as label_ops
 from txrisk.operators.encoding import fit_encoding
 from txrisk.operators.linear_model import LinearModel, explain, feature_importance, predict
@@ -99,6 +99,19 @@ def customer_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.customer_snapshot(_feed(spark, data_dir), SNAPSHOT_AT)
 
 
+def terminal_fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud known at each payment's terminal, as of a week before the payment."""
+    return feat.terminal_fraud_features(_feed(spark, data_dir))
+
+
+def compromise_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the compromise history as typed windows and flag the payments that fall into them."""
+    feed = _feed(spark, data_dir).select("tx_id", "tx_ts", "customer_id", "terminal_id")
+    windows = compromises.parse_windows(read_table(spark, data_dir, "compromise_log"))
+    stored = overwrite(windows, f"{run_folder(spark, 'compromise_windows')}/compromise_windows")
+    return compromises.flag_compromised(feed, stored)
+
+
 def row_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap_rows(feat.training_features(_feed(spark, data_dir), AS_OF), ROW_CAP)
 

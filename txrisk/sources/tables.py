@@ -1,9 +1,9 @@
 """Table sinks addressed by path: overwrite, append with a schema check,
 create-if-absent, and overwrite of selected date partitions.
 
-Tables are Parquet folders. A table counts as present only when its write
-committed (Spark leaves a ``_SUCCESS`` marker), so a run that failed half way
-is redone rather than skipped. Paths come from the caller; nothing here
+Tables are Parquet folders. A table counts as present once a write committed:
+then it holds visible files, or Spark's ``_SUCCESS`` marker when it has no
+rows. A run that failed half way leaves only hidden folders and is redone. Paths come from the caller; nothing here
 deletes a folder it did not create in the same call.
 """
 
@@ -40,14 +40,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed table is stored at ``path``."""
+    """True when a committed table is stored at ``path``, whether a batch job or a stream wrote it."""
     fs, jpath = _fs_path(spark, path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")
-    return bool(fs.exists(marker))
+    if not fs.exists(jpath):
+        return False
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return "_SUCCESS" in names or any(not name.startswith(("_", ".")) for name in names)
+
+
+def written_by_stream(spark: SparkSession, path: str) -> bool:
+    """True when a streaming file sink owns the table: readers then follow its log of files."""
+    return path_exists(spark, f"{path}/_spark_metadata")
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a table; ``schema`` is needed only where it may have no rows."""
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
@@ -56,7 +64,7 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return read(df.sparkSession, path)
+    return read(df.sparkSession, path, df.schema)
 
 
 def write_if_absent(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> tuple[DataFrame, bool]:
@@ -67,7 +75,7 @@ def write_if_absent(df: DataFrame, path: str, partition_by: Sequence[str] | None
     """
     spark = df.sparkSession
     if table_exists(spark, path):
-        return read(spark, path), False
+        return read(spark, path, df.schema), False
     return overwrite(df, path, partition_by), True
 
 

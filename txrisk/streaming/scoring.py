@@ -226,7 +226,7 @@ class ScoringStream:
         arrived = batch if late is None else batch.unionByName(late.select(*FEED_COLUMNS))
         events = arrived.select(
             KEY,
-            F.lit(None).cast("long").alias("tx_id"),
+            F.lit(0).cast("long").alias("tx_id"),  # a null would turn the ids of the whole group into floats
             F.lit(0).alias("role"),
             F.unix_seconds("tx_ts").alias("s"),
             F.unix_micros("ingested_at").alias("ing"),
