@@ -34,8 +34,12 @@ def words(text: Column) -> Column:
 
 
 def _with_words(df: DataFrame, *columns: str) -> DataFrame:
-    """The words of ``text`` as a column of their own, so that they are split once and not for every shingle."""
-    return df.select(*columns, words(F.col("text")).alias("words"))
+    """The words of ``text`` as the column ``words``.
+
+    They come out of a generator, whose result the optimizer never copies into
+    later expressions; otherwise a text would be split anew for every shingle.
+    """
+    return df.select(*columns, F.explode(F.array(words(F.col("text")))).alias("words"))
 
 
 def shingles(make=lambda *parts: F.concat_ws(" ", *parts)) -> Column:
