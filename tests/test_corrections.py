@@ -11,6 +11,7 @@ from txrisk.operators.linear_model import LinearModel, predict
 from txrisk.operators.metrics import METRICS, evaluate
 from txrisk.operators.selection import row_cap
 from txrisk.operators.windows import find_hot_keys
+from txrisk.plans import standard
 from txrisk.plans.model_jobs import evaluate_versions
 from txrisk.sources import ingest
 from txrisk.sources.feed import read_table
@@ -90,6 +91,18 @@ def test_row_cap_takes_the_first_rows_by_hash(spark, n):
     assert Counter(row_cap(df, n).collect()) == Counter(df.orderBy(*order).limit(n).collect())
 
 
+def test_runs_share_a_lasting_root(spark, small_dir, scratch):
+    spark.conf.set("spark.txrisk.root", scratch)
+    try:
+        once = standard.scoring_job(spark, small_dir).count()
+        standard.scoring_job(spark, small_dir)
+        assert spark.read.parquet(f"{scratch}/scoring_job/model_scores").count() == 2 * once
+        first = standard.incremental_ingest(spark, small_dir).count()
+        assert standard.incremental_ingest(spark, small_dir).count() == first
+    finally:
+        spark.conf.unset("spark.txrisk.root")
+
+
 def test_stray_time_does_not_widen_buckets(spark):
     usual = spark.range(4000).selectExpr("1L AS k", "timestamp_seconds(1750000000 + id * 60) AS ts")
     stray = spark.createDataFrame([(1, 0)], "k long, s long").selectExpr("k", "timestamp_seconds(s) AS ts")

@@ -2,8 +2,8 @@
 
 Each function here takes ``(spark, data_dir)``: it reads the Parquet tables
 it needs from ``data_dir``, runs one job with the standard parameters below,
-writes what the job writes into a new folder under the session's shared root
-(see :mod:`txrisk.session`), and returns the job's result as a DataFrame.
+writes what the job writes into the job's folder (a new one for each run, or a
+lasting one; see :mod:`txrisk.session`), and returns the job's result as a DataFrame.
 They are the entry points for scheduled runs and for checking a deployment
 end to end; the functions they call take explicit parameters and paths.
 """
@@ -24,7 +24,7 @@ from txrisk.operators.selection import row_cap as cap_rows
 from txrisk.plans import features as feat
 from txrisk.plans import model_jobs as jobs
 from txrisk.plans import monitoring
-from txrisk.session import configure, materialize, run_folder
+from txrisk.session import configure, job_folder, materialize
 from txrisk.sources import ingest
 from txrisk.sources import sql as sql_runner
 from txrisk.sources.feed import read_table
@@ -66,23 +66,23 @@ def _current_model(spark: SparkSession, data_dir: str) -> LinearModel:
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "training_features")
+    out = job_folder(spark, "training_features")
     return overwrite(feat.training_features(_feed(spark, data_dir), AS_OF), f"{out}/feature_table")
 
 
 def training_features_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "training_features_full_history")
+    out = job_folder(spark, "training_features_full_history")
     rows = feat.training_features(_feed(spark, data_dir), AS_OF, history="full")
     return overwrite(rows, f"{out}/feature_table")
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "scoring_features")
+    out = job_folder(spark, "scoring_features")
     return overwrite(feat.scoring_features(_feed(spark, data_dir)), f"{out}/feature_table_scoring")
 
 
 def scoring_features_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "scoring_features_full_history")
+    out = job_folder(spark, "scoring_features_full_history")
     rows = feat.scoring_features(_feed(spark, data_dir), history="full")
     return overwrite(rows, f"{out}/feature_table_scoring")
 
@@ -108,7 +108,7 @@ def compromise_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the compromise history as typed windows and flag the payments that fall into them."""
     feed = _feed(spark, data_dir).select("tx_id", "tx_ts", "customer_id", "terminal_id")
     windows = compromises.parse_windows(read_table(spark, data_dir, "compromise_log"))
-    stored = overwrite(windows, f"{run_folder(spark, 'compromise_windows')}/compromise_windows")
+    stored = overwrite(windows, f"{job_folder(spark, 'compromise_windows')}/compromise_windows")
     return compromises.flag_compromised(feed, stored)
 
 
@@ -130,7 +130,7 @@ def predict_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _current_model(spark, data_dir)
-    out = run_folder(spark, "explain_predict")
+    out = job_folder(spark, "explain_predict")
     rows = explain(feat.training_features(_feed(spark, data_dir), AS_OF), model, top_k=5)
     return overwrite(rows, f"{out}/explanations")
 
@@ -164,7 +164,7 @@ def evaluate_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _current_model(spark, data_dir)
-    out = run_folder(spark, "metrics_log")
+    out = job_folder(spark, "metrics_log")
     metrics = evaluate(predict(jobs.holdout_rows(feat.training_features(_feed(spark, data_dir), AS_OF)), model))
     return jobs.log_metrics(
         metrics,
@@ -178,7 +178,7 @@ def metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _current_model(spark, data_dir)
-    out = run_folder(spark, "backfill_scoring")
+    out = job_folder(spark, "backfill_scoring")
     return jobs.backfill_scoring(_feed(spark, data_dir), model, f"{out}/model_scores_backfill")
 
 
@@ -210,7 +210,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the current experimental weights again as the model's next version."""
     configure(spark)
-    out = run_folder(spark, "register_model_version")
+    out = job_folder(spark, "register_model_version")
     store = _seeded_store(spark, data_dir, out)
     current = store.resolve(MODEL_NAME)
     weights = store.weights().where((F.col("model_name") == MODEL_NAME) & (F.col("version") == current))
@@ -224,7 +224,7 @@ def resolve_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "training_job")
+    out = job_folder(spark, "training_job")
     feed = _feed(spark, data_dir)
     store = _seeded_store(spark, data_dir, out)
     result = jobs.training_job(
@@ -240,13 +240,13 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "scoring_job")
+    out = job_folder(spark, "scoring_job")
     store = _seeded_store(spark, data_dir, out)
     return jobs.scoring_job(_feed(spark, data_dir), store, out, run_id=SCORE_RUN_ID, model_name=MODEL_NAME)
 
 
 def scoring_job_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "scoring_job_full_history")
+    out = job_folder(spark, "scoring_job_full_history")
     store = _seeded_store(spark, data_dir, out)
     return jobs.scoring_job(
         _feed(spark, data_dir), store, out, run_id=SCORE_FULL_RUN_ID, model_name=MODEL_NAME, history="full"
@@ -258,7 +258,7 @@ def scoring_job_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every feed row; valid rows go to the transactions table, the rest to quarantine."""
-    out = run_folder(spark, "validate_feed")
+    out = job_folder(spark, "validate_feed")
     checked = materialize(feed_quality.validate(_feed(spark, data_dir)))
     overwrite(checked.where(F.col("reason").isNull()).drop("reason"), f"{out}/tx/valid")
     overwrite(checked.where(F.col("reason").isNotNull()), f"{out}/tx/quarantine")
@@ -278,7 +278,7 @@ def label_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the fraud reports into a labels table built from the feed; quarantine the rest."""
-    out = run_folder(spark, "merge_label_updates")
+    out = job_folder(spark, "merge_label_updates")
     feed = _feed(spark, data_dir)
     reports = read_table(spark, data_dir, "label_updates")
     valid, quarantined = label_ops.split_reports(reports, label_ops.known_ids(feed))
@@ -329,17 +329,17 @@ def _profiles(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "ingest_job")
+    out = job_folder(spark, "ingest_job")
     return ingest.ingest_job(spark, _feed(spark, data_dir), _profiles(spark, data_dir), out)
 
 
 def ingest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.ingest_labels(_feed(spark, data_dir), run_folder(spark, "ingest_labels"))
+    return ingest.ingest_labels(_feed(spark, data_dir), job_folder(spark, "ingest_labels"))
 
 
 def ingest_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    return ingest.ingest_dimensions(spark, _profiles(spark, data_dir), run_folder(spark, "ingest_dimensions"))
+    return ingest.ingest_dimensions(spark, _profiles(spark, data_dir), job_folder(spark, "ingest_dimensions"))
 
 
 # A parameterised report query: daily payments and amounts for one label value.
@@ -356,7 +356,7 @@ DRY_RUN_QUERY = (
 
 
 def sql_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "sql_to_table")
+    out = job_folder(spark, "sql_to_table")
     views = {"tx_raw": _feed(spark, data_dir)}
     return sql_runner.sql_to_table(spark, DAILY_LABEL_TOTALS, f"{out}/daily_fraud_totals", views, args={"label": 1})
 
@@ -376,13 +376,13 @@ def _arrivals(data_dir: str, name: str) -> str:
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the date-partitioned transactions table until all has arrived."""
     configure(spark)
-    out = run_folder(spark, "incremental_ingest")
+    out = job_folder(spark, "incremental_ingest")
     return stream_ingest.ingest_available(spark, _arrivals(data_dir, "tx_raw"), f"{out}/tx/tx", f"{out}/_checkpoints/ingest")
 
 
 def label_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream fraud reports into the labels table until all have arrived."""
-    out = run_folder(spark, "label_updates_stream")
+    out = job_folder(spark, "label_updates_stream")
     return stream_labels.run_label_stream(spark, _feed(spark, data_dir), _arrivals(data_dir, "label_updates"), f"{out}/tx")
 
 
@@ -390,5 +390,5 @@ def incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed through the current experimental model, scoring each payment once."""
     configure(spark)
     model = _current_model(spark, data_dir)
-    out = run_folder(spark, "incremental_scoring")
+    out = job_folder(spark, "incremental_scoring")
     return stream_scoring.run_scoring_stream(spark, model, _arrivals(data_dir, "tx_raw"), out)

@@ -5,11 +5,16 @@ so :func:`configure` pins the session time zone before anything is planned.
 Tables that a job writes (feature tables, score history, model versions,
 stream checkpoints) live under one shared root. On a cluster that root is the
 folder the cluster names in ``spark.checkpoint.dir``; it is read from the
-session and only set here when it is missing (as in local tests).
+session and only set here when it is missing in a local session (as in tests).
+
+Each run of a job gets a folder of its own, unless ``spark.txrisk.root`` names
+a lasting one: then histories grow from run to run, streams resume, and tables
+that are created only when absent are found.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,13 +41,17 @@ def shared_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for tables and checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session. When it is unset, the
-    given ``fallback`` (or the SQL warehouse folder) becomes the checkpoint
-    folder, so that ``DataFrame.checkpoint`` and the jobs agree on one place.
+    given ``fallback`` (or, in a local session, the SQL warehouse folder)
+    becomes the checkpoint folder, so that ``DataFrame.checkpoint`` and the
+    jobs agree on one place. A cluster must name a folder that all of its
+    machines share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not fallback and not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = fallback or spark.conf.get("spark.sql.warehouse.dir")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -53,6 +62,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/txrisk/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The lasting folder of ``job`` below ``spark.txrisk.root``, or a new one for this run when that is unset."""
+    root = spark.conf.get("spark.txrisk.root", None)
+    return f"{root.rstrip('/')}/{job}" if root else run_folder(spark, job)
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
