@@ -90,31 +90,34 @@ def test_ingest_and_labels_restart(spark, mid_dir, con, scratch):
     assert_same(labels, con, ssql.LABEL_UPDATES_STREAM_SQL)
 
 
-def test_arrival_kernel_matches_brute_force():
+@pytest.mark.parametrize("hot_rows", [None, 40])
+def test_arrival_windows_match_brute_force(spark, hot_rows):
+    """Also for ids above 2^53, which floats can't hold apart."""
     import random
 
-    import pandas as pd
-
     from txrisk.operators.windows import HORIZONS
-    from txrisk.streaming.scoring import _within_batch
-
-    rnd = random.Random(11)
-    for _ in range(150):
-        rows = []
-        for i in range(rnd.randint(1, 50)):
-            probe = rnd.random() < 0.4
-            s = rnd.randint(0, 40) * 997 if (probe or rnd.random() > 0.05) else None
-            cents = None if probe or rnd.random() < 0.1 else rnd.randint(-50, 500)
-            customer = rnd.choice([1, 2, None])
-            rows.append((customer, i if probe else None, int(probe), s, rnd.randint(0, 20), cents))
-        pdf = pd.DataFrame(rows, columns=["customer_id", "tx_id", "role", "s", "ing", "cents"]).astype(
-            {"customer_id": "Int64", "s": "Int64", "cents": "Int64", "tx_id": "Int64"}
-        )
-        got = _within_batch(pdf).set_index("tx_id")
-        events = pdf[(pdf.role == 0) & pdf.cents.notna() & pdf.s.notna()]
-        for _, q in pdf[pdf.role == 1].iterrows():
-            mine = events[events.customer_id.isna()] if pd.isna(q.customer_id) else events[events.customer_id == q.customer_id]
-            for h, (_, n) in enumerate(HORIZONS):
-                seen = mine[(mine.ing <= q.ing) & (mine.s >= q.s - n) & (mine.s <= q.s - 1)]
-                assert got.loc[q.tx_id, f"c{h}"] == len(seen)
-                assert got.loc[q.tx_id, f"a{h}"] == int(seen.cents.sum())
+    from txrisk.streaming.scoring import arrival_windows
+
+    pick = random.Random(11)
+    events = [
+        (pick.choice([1, 1, 1, 2, None]), pick.randint(0, 400) * 997 if pick.random() > 0.05 else None, pick.randint(0, 90), pick.choice([None, -5, 20, 300]))
+        for _ in range(400)
+    ]
+    probes = [(2**60 + i, pick.choice([1, 2, None]), pick.randint(0, 400) * 997, pick.randint(0, 90)) for i in range(150)]
+    times = ["timestamp_seconds(s) AS tx_ts", "timestamp_seconds(ing) AS ingested_at"]
+    found = arrival_windows(
+        spark.createDataFrame(events, "customer_id long, s long, ing long, amount long").selectExpr(
+            "customer_id", *times, "CAST(amount AS decimal(18,2)) AS tx_amount"
+        ),
+        spark.createDataFrame(probes, "tx_id long, customer_id long, s long, ing long").selectExpr(
+            "tx_id", "customer_id", *times, "CAST(NULL AS decimal(18,2)) AS tx_amount"
+        ),
+        hot_rows=hot_rows,
+    )
+    got = {r.tx_id: r for r in found.collect()}
+    for tx_id, customer, s, ing in probes:
+        for h, (_, n) in enumerate(HORIZONS):
+            seen = [a for c, t, i, a in events if c == customer and t is not None and a is not None and i <= ing and s - n <= t <= s - 1]
+            row = got.get(tx_id)
+            assert (row[f"c{h}"] if row else 0) == len(seen)
+            assert ((row[f"a{h}"] if row else 0) or 0) == sum(seen)

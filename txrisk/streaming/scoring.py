@@ -14,10 +14,8 @@ Each micro-batch of newly arrived feed rows is handled in two parts:
   is read.
 * Rows of this batch may have arrived in any order relative to each other.
   Their contribution needs both conditions (earlier arrival, window in event
-  time), a two-dimensional count. It is computed per customer with an Arrow
-  batch kernel in NumPy (offline dominance counting by halving, O(n log^2 n)).
-  The work per customer is bounded by the micro-batch size, which the
-  trigger bounds (``max_files_per_trigger``).
+  time), a two-dimensional count, which :func:`arrival_windows` reduces to
+  ordinary windows.
 
 Every delivery of the batch is then appended to an arrivals table and the
 scores to a scores table, both partitioned by batch id and written by
@@ -26,12 +24,8 @@ replacing that batch's partition, so a replayed batch has no double effect.
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.time import weekday_name
@@ -42,10 +36,6 @@ from txrisk.plans.features import LONGEST_HORIZON
 from txrisk.sources.feed import FEED_COLUMNS
 from txrisk.sources.tables import overwrite_partitions, path_exists, read
 
-# Python tasks run functions of this module; shipping them by value means
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SCORE_COLUMNS = (
     "tx_id",
     "tx_ts",
@@ -61,95 +51,38 @@ KEY = "customer_id"
 _W = len(HORIZONS)
 
 
-def _earlier_below(group, order_ev, s_ev, a_ev, order_pr, pr_group, limits):
-    """For each probe and each limit ``X``: count and sum of its group's events earlier in ``order`` with ``s <= X``.
+def arrival_windows(events: DataFrame, probes: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """``tx_id, c0.., a0..``: for each probe, its customer's events that arrived no later, counted and summed per horizon.
 
-    Offline two-dimensional dominance counting by halving: at level ``l``,
-    each group's items are cut into blocks of ``2**(l+1)`` consecutive
-    positions, and events in the left half of a block are counted for probes
-    in its right half, with one sort and binary searches over all blocks of
-    all groups at once. Every (earlier event, probe) pair of a group is
-    counted at exactly one level, the one where they first fall into
-    different halves. ``group`` and ``pr_group`` are dense group codes of the
-    events and probes; ``limits`` is a list of arrays, one value per probe.
+    Two conditions hold at once here, earlier arrival and a window in payment
+    time. Each customer's rows are numbered by arrival and halved again and
+    again by the bits of that number. An earlier event and a later probe part
+    at exactly one bit, where the event is in the left and the probe in the
+    right half of one block. So the answer is the sum, over all bits, of
+    ordinary trailing windows within blocks, which spread a busy customer
+    over many tasks.
     """
-    n_pr = len(order_pr)
-    counts = [np.zeros(n_pr, dtype="int64") for _ in limits]
-    sums = [np.zeros(n_pr, dtype="int64") for _ in limits]
-    if len(order_ev) == 0 or n_pr == 0:
-        return counts, sums
-    low = int(s_ev.min())
-    span = int(s_ev.max()) - low + 2
-    rel_ev = s_ev - low + 1
-    rel_lim = [np.clip(x - low + 1, 0, span - 1) for x in limits]
-    top = int(max(order_ev.max(), order_pr.max())) + 1
-    level = 0
-    while (1 << level) < top:
-        ev_left = ((order_ev >> level) & 1) == 0
-        pr_right = ((order_pr >> level) & 1) == 1
-        if ev_left.any() and pr_right.any():
-            width = (top >> (level + 1)) + 1
-            ev_cell = group[ev_left] * width + (order_ev[ev_left] >> (level + 1))
-            pr_cell = pr_group[pr_right] * width + (order_pr[pr_right] >> (level + 1))
-            cells, cell_id = np.unique(np.concatenate([ev_cell, pr_cell]), return_inverse=True)
-            ev_id, pr_id = cell_id[: len(ev_cell)], cell_id[len(ev_cell):]
-            keys = ev_id * span + rel_ev[ev_left]
-            sort = np.argsort(keys, kind="stable")
-            keys = keys[sort]
-            cum = np.concatenate(([0], np.cumsum(a_ev[ev_left][sort])))
-            start = np.searchsorted(keys, pr_id * span, side="left")
-            for i, lim in enumerate(rel_lim):
-                stop = np.searchsorted(keys, pr_id * span + lim[pr_right], side="right")
-                counts[i][pr_right] += stop - start
-                sums[i][pr_right] += cum[stop] - cum[start]
-        level += 1
-    return counts, sums
-
-
-def _within_batch(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For each probe: counts and cent sums of its customer's events that arrived no later, per horizon.
-
-    ``pdf`` holds the events and probes of any number of customers.
-    """
-    probes = pdf[pdf["role"] == 1]
-    events = pdf[(pdf["role"] == 0) & pdf["cents"].notna() & pdf["s"].notna()]
-    both = pd.concat([events, probes])
-    cust = pd.factorize(both[KEY], use_na_sentinel=False)[0].astype("int64")
-    # Positions by arrival within each customer; at equal arrival events come
-    # first, so an event arriving with the probe counts for it.
-    kind = np.concatenate([np.zeros(len(events), "int64"), np.ones(len(probes), "int64")])
-    arrival = both["ing"].to_numpy(dtype="int64")
-    order = np.lexsort((kind, arrival, cust))
-    first_of = np.zeros(len(both), dtype="int64")
-    sorted_cust = cust[order]
-    starts = np.flatnonzero(np.r_[True, sorted_cust[1:] != sorted_cust[:-1]])
-    first_of[starts] = starts
-    first_of = np.maximum.accumulate(first_of)
-    rank = np.empty(len(both), dtype="int64")
-    rank[order] = np.arange(len(both)) - first_of
-    n_ev = len(events)
-    pr_s = probes["s"].to_numpy(dtype="int64")
-    limits = [pr_s - 1] + [pr_s - n - 1 for _, n in HORIZONS]
-    counts, sums = _earlier_below(
-        cust[:n_ev],
-        rank[:n_ev],
-        events["s"].to_numpy(dtype="int64"),
-        events["cents"].to_numpy(dtype="int64"),
-        rank[n_ev:],
-        cust[n_ev:],
-        limits,
+    rows = events.select(KEY, F.lit(None).cast("bigint").alias("tx_id"), "tx_ts", "tx_amount", "ingested_at", F.lit(0).alias("probe"))
+    rows = rows.where("tx_ts IS NOT NULL AND tx_amount IS NOT NULL").unionByName(
+        probes.select(KEY, "tx_id", "tx_ts", "tx_amount", "ingested_at", F.lit(1).alias("probe"))
     )
-    out = {"tx_id": probes["tx_id"].to_numpy(dtype="int64")}
-    for h in range(_W):
-        out[f"c{h}"] = counts[0] - counts[h + 1]
-    for h in range(_W):
-        out[f"a{h}"] = sums[0] - sums[h + 1]
-    return pd.DataFrame(out)
-
-
-WITHIN_SCHEMA = "tx_id long, " + ", ".join(f"c{i} long" for i in range(_W)) + ", " + ", ".join(
-    f"a{i} long" for i in range(_W)
-)
+    # At equal arrival times events come first, so they count for the probe.
+    place = F.row_number().over(Window.partitionBy(KEY).orderBy("ingested_at", "probe"))
+    sizes = rows.groupBy(F.col(KEY).alias("__key")).agg(F.floor(F.log2(F.count(F.lit(1)))).cast("int").alias("top"))
+    numbered = rows.withColumn("place", place)
+    numbered = numbered.join(sizes, numbered[KEY].eqNullSafe(sizes["__key"]))
+    own_half = F.filter(F.sequence(F.lit(0), F.col("top")), lambda bit: F.call_function("shiftright", F.col("place"), bit).bitwiseAND(1) == F.col("probe"))
+    entries = numbered.withColumn("bit", F.explode(own_half)).select(
+        F.concat_ws(":", F.coalesce(F.col(KEY).cast("string"), F.lit("")), "bit", F.expr("shiftright(place, bit + 1)")).alias("block"),
+        "tx_id",
+        "tx_ts",
+        "tx_amount",
+        (F.col("probe") == 0).alias("counted"),
+    )
+    found = trailing_windows(entries, "block", "tx_ts", "tx_amount", counted="counted", hot_rows=hot_rows, exact_sums=True)
+    counts = [F.sum(count_column("tx_amount", "block", h)).alias(f"c{i}") for i, (h, _) in enumerate(HORIZONS)]
+    sums = [F.sum(sum_column("tx_amount", "block", h)).alias(f"a{i}") for i, (h, _) in enumerate(HORIZONS)]
+    return found.where("NOT counted").groupBy("tx_id").agg(*counts, *sums)
 
 
 class ScoringStream:
@@ -171,7 +104,8 @@ class ScoringStream:
         """Probe rows (the deliveries to score) with the ten windows as known at their arrival."""
         candidates = batch.where(F.col("tx_ts").isNotNull())
         if earlier is not None:
-            seen = earlier.where(F.col("tx_ts").isNotNull()).select("tx_id")
+            # Only the batch's own ids of the history take part in the join.
+            seen = keep_keys(earlier.where(F.col("tx_ts").isNotNull()).select("tx_id"), candidates, "tx_id")
             candidates = candidates.join(seen, "tx_id", "left_anti")
         order = F.struct(
             "ingested_at",
@@ -224,31 +158,7 @@ class ScoringStream:
 
         # This batch (and late earlier rows): arrival order matters.
         arrived = batch if late is None else batch.unionByName(late.select(*FEED_COLUMNS))
-        events = arrived.select(
-            KEY,
-            F.lit(0).cast("long").alias("tx_id"),  # a null would turn the ids of the whole group into floats
-            F.lit(0).alias("role"),
-            F.unix_seconds("tx_ts").alias("s"),
-            F.unix_micros("ingested_at").alias("ing"),
-            (F.col("tx_amount") * 100).cast("long").alias("cents"),
-        )
-        asks = probes.select(
-            KEY,
-            "tx_id",
-            F.lit(1).alias("role"),
-            F.unix_seconds("tx_ts").alias("s"),
-            F.unix_micros("ingested_at").alias("ing"),
-            F.lit(None).cast("long").alias("cents"),
-        )
-        # Customers are hashed into buckets; each bucket is one vectorised call.
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        bucket = F.pmod(F.xxhash64(KEY), F.lit(buckets)).alias("__bucket")
-        within = (
-            events.unionByName(asks)
-            .select("*", bucket)
-            .groupBy("__bucket")
-            .applyInPandas(_within_batch, WITHIN_SCHEMA)
-        )
+        within = arrival_windows(arrived, probes, hot_rows=self.hot_rows)
 
         joined = probes.join(past, "tx_id", "left").join(within, "tx_id", "left")
         outs = []
@@ -257,9 +167,7 @@ class ScoringStream:
             outs.append(c.cast("bigint").alias(count_column("tx_amount", KEY, h)))
         for i, (h, _) in enumerate(HORIZONS):
             c = F.coalesce(F.col(f"hc{i}"), F.lit(0)) + F.coalesce(F.col(f"c{i}"), F.lit(0))
-            total = F.coalesce(F.col(f"ha{i}"), F.lit(0)).cast("decimal(30,2)") + (
-                F.coalesce(F.col(f"a{i}"), F.lit(0)).cast("decimal(30,0)") / F.lit(100)
-            ).cast("decimal(30,2)")
+            total = F.coalesce(F.col(f"ha{i}"), F.lit(0)).cast("decimal(30,2)") + F.coalesce(F.col(f"a{i}"), F.lit(0)).cast("decimal(30,2)")
             outs.append(F.when(c > 0, total.cast("double")).alias(sum_column("tx_amount", KEY, h)))
         return joined.select(*FEED_COLUMNS, weekday_name("tx_ts").alias("day_of_the_week"), *outs)
 
