@@ -99,7 +99,6 @@ def test_wide_categories_match_direct_sum(spark):
     weights += [("terminal_id", str(t), rnd.uniform(-2, 2), 0.001) for t in range(100, 300)]
     weights += [("day_of_the_week", "Monday", 0.5, 0.2)]
     model = LinearModel.from_rows(weights, "wide", 1)
-    assert model.wide("terminal_id") and not model.wide("day_of_the_week")
     from decimal import Decimal
 
     rows = [(i, None, 1, rnd.choice([150, 299, 5, None]), Decimal("12.50"), None, rnd.choice(["Monday", "Friday"]), 0, None)

@@ -14,11 +14,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds since the epoch, floored (sub-second parts are dropped)."""
-    return F.unix_seconds(_col(ts))
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC."""
     return F.to_date(_col(ts))
@@ -29,11 +24,6 @@ def weekday_name(ts: Column | str) -> Column:
     return F.date_format(_col(ts), "EEEE")
 
 
-def days_before(day: Column | str, days: int) -> Column:
-    """The date ``days`` whole days before ``day`` (not a calendar year)."""
-    return F.date_sub(_col(day), days)
-
-
 def date_stamp(ts: Column | str) -> Column:
     """``yyyy_MM_dd`` text of a time, as used in model version aliases."""
     return F.date_format(_col(ts), "yyyy_MM_dd")

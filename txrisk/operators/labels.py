@@ -69,21 +69,6 @@ def merge_labels(base: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def upsert_labels(current: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply winning reports to a labels table; a report replaces a stored update only if it ranks higher."""
-    joined = current.join(winners, "tx_id", "left")
-    newer = F.col("reported_label").isNotNull() & (
-        (F.col("label_source") != "update")
-        | (F.struct(F.col("reported_at"), F.col("reported_label")) > F.struct(F.col("updated_at"), F.col("tx_fraud")))
-    )
-    return joined.select(
-        "tx_id",
-        F.when(newer, F.col("reported_label")).otherwise(F.col("tx_fraud")).cast("bigint").alias("tx_fraud"),
-        F.when(newer, "update").otherwise(F.col("label_source")).alias("label_source"),
-        F.when(newer, F.col("reported_at")).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
-
-
 def _normalise(text: str | None) -> str | None:
     if text is None:
         return None
