@@ -171,13 +171,14 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame
     return stage(full.where(100 * F.col("common") >= LINK_PERCENT * union).select("a", "b"), "similar-pairs")
 
 
-def _open_pairs(members: DataFrame, leaders: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _open_pairs(members: DataFrame, nodes: DataFrame, leaders: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs that share a bucket but no component yet, and could still be linked.
 
     In each bucket, only members outside the leader's component look for
     partners. Shingles that no other open member has can't be common to a
     pair, which bounds its similarity and rules out most pairs of near copies
-    that each have changes of their own.
+    that each have changes of their own. A pair comes from the first bucket
+    that it shares.
     """
     component = F.coalesce("component", "node")
     placed = members.join(groups, "node", "left").withColumn("component", component)
@@ -189,16 +190,19 @@ def _open_pairs(members: DataFrame, leaders: DataFrame, groups: DataFrame, sets:
     shingles = sets.join(rest.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
     owners = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
     own = owners.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
-    sized = stage(rest.join(own, "node", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("own", F.lit(0))), "open-members")
+    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    sized = rest.join(own, "node", "left").join(nodes.select("node", "bands"), "node").withColumn("shared", shared)
+    sized = stage(sized, "open-members")
 
     def could_link(shared: Column, a: Column | str, b: Column | str) -> Column:
         return 100 * shared >= LINK_PERCENT * (F.col(a) + F.col(b) - shared)
 
     smallest = sized.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
     seekers = sized.where("component != main").join(smallest, "key").where(could_link(F.col("shared"), "n_shingles", "smallest"))
-    others = sized.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "component", "shared")))
+    others = sized.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "component", "shared", "bands")))
     possible = could_link(F.least("shared", "shared_b"), "n_shingles", "n_shingles_b")
-    pairs = seekers.join(others, "key").where((F.col("component") != F.col("component_b")) & possible)
+    first = F.get(F.array_intersect("bands", "bands_b"), F.lit(0)) == F.col("key")
+    pairs = seekers.join(others, "key").where((F.col("component") != F.col("component_b")) & possible & first)
     return pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
 
 
@@ -231,7 +235,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = rows.withColumnRenamed("doc_id", "node").hint("merge").join(members.select("node").distinct(), "node", "left_semi")
     sets = stage(texts.mapInArrow(_sets, "node bigint, shingles array<bigint>"), "shingle-sets")
     links = _confirmed(stars, nodes, sets)
-    open_pairs = _open_pairs(members, leaders, connected_components(links), sets)
+    open_pairs = _open_pairs(members, nodes, leaders, connected_components(links), sets)
     links = links.unionByName(_confirmed(open_pairs.join(stars, ["a", "b"], "left_anti"), nodes, sets))
 
     copies = equal.where("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
