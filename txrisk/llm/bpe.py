@@ -30,7 +30,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: remembered: between one and two times so many of the pieces last used.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]")
-CACHED_PIECES = 300_000
+CACHED_PIECES = 120_000
 CACHED_LENGTH = 40
 
 #: Texts are encoded in lists of about this many characters.
@@ -197,22 +197,35 @@ def _batches(texts: pa.Array) -> Iterator[list[str]]:
         yield batch
 
 
-def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+_ENCODED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("same", T.BooleanType())])
+
+
+def encode_texts(
+    df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids", restored: str = "restored"
+) -> DataFrame:
     """Add the token ids of ``text`` as an array column; a null or empty text has none.
 
+    The column ``restored`` tells whether decoding them gives the text back.
     ``tokenizer_file`` is read by the driver and broadcast (a vocabulary has a fixed size).
     """
     shared = _broadcast(df, tokenizer_file)
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @F.arrow_udf(_ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(shared.value)
-        found = [x for batch in _batches(texts) for x in encoder.encode_batch(batch)]
+        found, same = [], []
+        for batch in _batches(texts):
+            encoded = encoder.encode_batch(batch)
+            same += [decoded == source.encode() for decoded, source in zip(encoder.decode_batch(encoded), batch, strict=True)]
+            found += encoded
         offsets = np.zeros(len(found) + 1, dtype=np.int32)
         np.cumsum([len(x) // 4 for x in found], out=offsets[1:])
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), dtype="<i4"))
+        arrays = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), dtype="<i4"))
+        return pa.StructArray.from_arrays([arrays, pa.array(same, pa.bool_())], _ENCODED.names)
 
-    return df.withColumn(ids, encode(text))
+    kept = [F.col(f"`{c}`") for c in df.columns if c not in (ids, restored)]
+    encoded = df.select(F.struct(*kept).alias("row"), encode(text).alias("encoded"))
+    return encoded.select("row.*", F.col("encoded.ids").alias(ids), F.col("encoded.same").alias(restored))
 
 
 def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "text") -> DataFrame:

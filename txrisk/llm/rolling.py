@@ -17,7 +17,7 @@ _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=n
 
 #: Texts are hashed in groups of about this many bytes, so working memory
 #: follows this figure or the longest single text, whichever is larger.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 _powers: dict[int, np.ndarray] = {}
 
