@@ -97,7 +97,7 @@ def template_verdicts(templates: DataFrame) -> DataFrame:
     """``host, template, blocked_share, template_verdict`` from rows with ``n``, ``n_labelled`` and ``n_blocked``."""
     sums = [F.sum(c).alias(c) for c in ("n_labelled", "n_blocked")]
     leaves = templates.groupBy("host", "parent", "template").agg(*sums)
-    overall = leaves.agg((F.sum("n_blocked") / F.sum("n_labelled")).alias("_prior"))
+    overall = leaves.agg(F.try_divide(F.sum("n_blocked"), F.sum("n_labelled"))).first()[0] or 0.0
     share = F.try_divide("n_blocked", "n_labelled")
     labelled = leaves.where("n_labelled > 0").withColumns({"_share": share})
     siblings = Window.partitionBy("host", "parent").orderBy("_share", "template")
@@ -111,9 +111,8 @@ def template_verdicts(templates: DataFrame) -> DataFrame:
     # A branch without any label of its own is judged by all its siblings together.
     family = labelled.groupBy("host", "parent").agg(*sums)
     unknown = leaves.where("n_labelled = 0").select("host", "parent", "template").join(family, ["host", "parent"], "left")
-    judged = known.drop("_branch").unionByName(unknown).crossJoin(F.broadcast(overall))
-    prior = F.coalesce("_prior", F.lit(0.0))
-    smoothed = (F.coalesce("n_blocked", F.lit(0)) + PRIOR_LABELS * prior) / (F.coalesce("n_labelled", F.lit(0)) + PRIOR_LABELS)
+    judged = known.drop("_branch").unionByName(unknown)
+    smoothed = (F.coalesce("n_blocked", F.lit(0)) + PRIOR_LABELS * overall) / (F.coalesce("n_labelled", F.lit(0)) + PRIOR_LABELS)
     return judged.select("host", "parent", "template", smoothed.alias("blocked_share")).withColumn(
         "template_verdict", F.when(F.col("blocked_share") >= BLOCK_SHARE, "block").otherwise("allow")
     )
