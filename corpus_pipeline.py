@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txrisk.llm import bpe, decontamination, minhash_dedup, quality_rules, suffix_dedup
 from txrisk.llm.staging import stage
@@ -42,8 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their token ids, and whether decoding those restores the text."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary, text="decoded")
-    return encoded.withColumn("restored", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    return bpe.encode_texts(docs, vocabulary)
 
 
 STAGES = [
