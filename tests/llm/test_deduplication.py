@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from txrisk.llm import minhash_dedup, suffix_dedup
 from txrisk.llm.components import connected_components
 
@@ -29,16 +30,17 @@ def components(nodes, links):
     return least
 
 
-def test_near_duplicates_are_the_components_of_all_similar_pairs(documents):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_are_the_components_of_all_similar_pairs(documents, percent):
     sets = {r.doc_id: shingle_set(r.text) for r in documents.collect() if r.doc_id is not None}
     similar = [
         (a, b)
         for a, x in sets.items()
         for b, y in sets.items()
-        if a < b and x and y and 100 * len(x & y) >= minhash_dedup.LINK_PERCENT * len(x | y)
+        if a < b and x and y and 100 * len(x & y) >= percent * len(x | y)
     ]
     expected = components(sets, similar)
-    rows = minhash_dedup.near_duplicates(documents).collect()
+    rows = minhash_dedup.near_duplicates(documents, percent).collect()
     assert len(rows) == documents.count()
     for r in rows:
         if r.doc_id is None:
@@ -56,6 +58,13 @@ def test_members_outside_the_leaders_component_still_find_each_other(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: 0 if i < 20 else 20 for i in range(30)}
 
 
+def test_the_pipeline_drops_near_copies_from_80_percent_on(spark):
+    """Sets of 100 shingles with 89 or 88 in common: 80.2% and 78.6% similar."""
+    texts = [" ".join([f"{name}{i}" for i in range(104 - new)] + [f"new{i}" for i in range(new)]) for name, new in (("a", 0), ("a", 11), ("b", 0), ("b", 12))]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {0, 2, 3}
+
+
 def test_one_document_of_each_group_stays(documents):
     left = minhash_dedup.drop_near_duplicates(documents)
     assert left.columns == documents.columns

@@ -14,7 +14,10 @@ components are compared with each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +31,18 @@ from txrisk.llm.staging import stage
 
 SHINGLE_WORDS = 5
 
-#: Documents are linked when 100 * intersection >= this * union.
+#: Documents are linked when 100 * intersection >= this * union, unless the caller sets another limit.
 LINK_PERCENT = 85
 
-#: A pair at the limit shares no band with a probability below 1 in 100,000.
-BANDS, ROWS = 26, 6
+#: Coordinates in a band.
+ROWS = 6
 
-#: Pairs whose signatures agree in a smaller share of coordinates are not
-#: compared in full. A pair at the limit lies 7 standard deviations above it.
-LEAST_AGREEMENT = 0.65
+#: A pair at the limit shares no band with this probability at most.
+MISSED = 5e-6
+
+#: Pairs are not compared in full when their signatures agree in so few
+#: coordinates that a pair at the limit lies this many standard deviations above.
+DEVIATIONS = 7
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -45,6 +51,18 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _WORD_STEP = np.uint64(0xA0761D6478BD642F)
 
 
+def band_count(percent: int) -> int:
+    """Bands that a signature needs for pairs of ``percent`` similarity: 26 for 85, 41 for 80."""
+    missed = 1 - (percent / 100) ** ROWS
+    return next(n for n in count(1) if missed**n <= MISSED)
+
+
+def least_agreement(percent: int) -> float:
+    """Coordinates in which two signatures must agree for the pair to be compared in full."""
+    n, share = band_count(percent) * ROWS, percent / 100
+    return n * share - DEVIATIONS * math.sqrt(n * share * (1 - share))
+
+
 def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of every text as hashes, with the index of their text, in order of both.
 
@@ -84,7 +102,7 @@ def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], hashes[new]
 
 
-def signatures(hashes: np.ndarray, starts: np.ndarray, coordinates: int = BANDS * ROWS) -> np.ndarray:
+def signatures(hashes: np.ndarray, starts: np.ndarray, coordinates: int) -> np.ndarray:
     """One row of MinHash coordinates for each set; sets lie one after the other from ``starts``."""
     places = (mix(hashes ^ np.uint64(0x2545F4914F6CDD1D)) >> np.uint64(32)).astype(np.uint32)
     out = np.empty((coordinates, len(starts)), dtype=np.uint32)
@@ -102,7 +120,7 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, coordinates: int = BANDS
 _PRINTS = "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, signature binary, bands array<bigint>"
 
 
-def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prints(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     """Set size, set fingerprint, signature (low byte of each coordinate) and band keys of each document."""
     for batch in batches:
         texts = [t or b"" for t in batch["text"].to_pylist()]
@@ -116,9 +134,9 @@ def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(some):
                 for row, salt in zip(prints, (0x1D8E4E27C47D124F, 0x72B22B96E169B471), strict=True):
                     row[some] = np.add.reduceat(mix(hashes ^ np.uint64(salt)), starts)
-                found = signatures(hashes, starts)
+                found = signatures(hashes, starts, n_bands * ROWS)
                 low = found.astype(np.uint8)
-                keys = np.zeros((len(some), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+                keys = np.zeros((len(some), n_bands), dtype=np.uint64) + np.arange(n_bands, dtype=np.uint64)
                 for k in range(ROWS):
                     keys = mix(keys * _WORD_STEP + found[:, k::ROWS])
                 for i, row, key in zip(some.tolist(), low, keys.view(np.int64), strict=True):
@@ -151,8 +169,8 @@ def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x == y).sum(axis=1), pa.int32())
 
 
-def _could_link(a: str, b: str) -> Column:
-    return 100 * F.least(a, b) >= LINK_PERCENT * F.greatest(a, b)
+def _could_link(a: str, b: str, percent: int) -> Column:
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -162,16 +180,18 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough; pairs with unlike signatures are dismissed first."""
-    agree = _agreement("signature_a", "signature_b") >= LEAST_AGREEMENT * BANDS * ROWS
+    agree = _agreement("signature_a", "signature_b") >= least_agreement(percent)
     close = _with_both(pairs, nodes, "signature").where(agree).select("a", "b")
     full = _with_both(close, sets, "shingles").withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
     union = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
-    return stage(full.where(100 * F.col("common") >= LINK_PERCENT * union).select("a", "b"), "similar-pairs")
+    return stage(full.where(100 * F.col("common") >= percent * union).select("a", "b"), "similar-pairs")
 
 
-def _open_pairs(members: DataFrame, nodes: DataFrame, leaders: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _open_pairs(
+    members: DataFrame, nodes: DataFrame, leaders: DataFrame, groups: DataFrame, sets: DataFrame, percent: int
+) -> DataFrame:
     """Pairs that share a bucket but no component yet, and could still be linked.
 
     In each bucket, only members outside the leader's component look for
@@ -195,7 +215,7 @@ def _open_pairs(members: DataFrame, nodes: DataFrame, leaders: DataFrame, groups
     sized = stage(sized, "open-members")
 
     def could_link(shared: Column, a: Column | str, b: Column | str) -> Column:
-        return 100 * shared >= LINK_PERCENT * (F.col(a) + F.col(b) - shared)
+        return 100 * shared >= percent * (F.col(a) + F.col(b) - shared)
 
     smallest = sized.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
     seekers = sized.where("component != main").join(smallest, "key").where(could_link(F.col("shared"), "n_shingles", "smallest"))
@@ -206,16 +226,17 @@ def _open_pairs(members: DataFrame, nodes: DataFrame, leaders: DataFrame, groups
     return pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every row of ``documents`` (``doc_id, text``).
 
+    Documents are linked from a similarity of ``percent`` on.
     ``component_id`` is the smallest ``doc_id`` that links reach, and only that
     document is ``kept``. A text without words links with nothing. A row
     without ``doc_id`` is never linked: its component is null and it is kept.
     Rows that share a ``doc_id`` share a component.
     """
     rows = documents.select("doc_id", F.encode("text", "UTF-8").alias("text"))
-    prints = stage(rows.mapInArrow(_prints, _PRINTS), "minhash-prints")
+    prints = stage(rows.mapInArrow(partial(_prints, n_bands=band_count(percent)), _PRINTS), "minhash-prints")
     known = prints.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same = stage(known.groupBy("print_a", "print_b", "n_shingles").agg(F.min("doc_id").alias("node")), "equal-sets")
     equal = known.join(same, ["print_a", "print_b", "n_shingles"])
@@ -228,15 +249,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
     leaders = members.join(company, "node").groupBy("key").agg(F.max(F.struct("company", "node", "n_shingles")).alias("top"))
     leaders = stage(leaders.select("key", F.col("top.node").alias("leader"), F.col("top.n_shingles").alias("leader_size")), "leaders")
-    stars = members.join(leaders, "key").where((F.col("node") != F.col("leader")) & _could_link("n_shingles", "leader_size"))
+    stars = members.join(leaders, "key").where((F.col("node") != F.col("leader")) & _could_link("n_shingles", "leader_size", percent))
     stars = stage(stars.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), "star-pairs")
 
     # Texts are shuffled by id whatever the number of members, so that cost grows evenly with the corpus.
     texts = rows.withColumnRenamed("doc_id", "node").hint("merge").join(members.select("node").distinct(), "node", "left_semi")
     sets = stage(texts.mapInArrow(_sets, "node bigint, shingles array<bigint>"), "shingle-sets")
-    links = _confirmed(stars, nodes, sets)
-    open_pairs = _open_pairs(members, nodes, leaders, connected_components(links), sets)
-    links = links.unionByName(_confirmed(open_pairs.join(stars, ["a", "b"], "left_anti"), nodes, sets))
+    links = _confirmed(stars, nodes, sets, percent)
+    open_pairs = _open_pairs(members, nodes, leaders, connected_components(links), sets, percent)
+    links = links.unionByName(_confirmed(open_pairs.join(stars, ["a", "b"], "left_anti"), nodes, sets, percent))
 
     copies = equal.where("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     found = connected_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
@@ -246,8 +267,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """One document of every component, with all its columns; rows without ``doc_id`` stay."""
-    kept = near_duplicates(documents).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    kept = near_duplicates(documents, percent).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     chosen = documents.join(stage(kept, "kept-ids"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return chosen.unionByName(documents.where("doc_id IS NULL"))

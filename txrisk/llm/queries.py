@@ -61,7 +61,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component of near duplicates and whether it represents it."""
-    return minhash_dedup.near_duplicates(read_table(configure(spark), data_dir, "documents"))
+    return minhash_dedup.near_duplicates(read_table(configure(spark), data_dir, "documents"), percent=85)
 
 
 def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
