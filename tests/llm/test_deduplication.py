@@ -70,7 +70,14 @@ def test_one_document_of_each_group_stays(documents):
     assert left.columns == documents.columns
     groups = minhash_dedup.near_duplicates(documents).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct().count()
     assert left.where("doc_id IS NOT NULL").count() == groups
-    assert left.where("doc_id IS NULL").count() == 1
+    assert left.where("doc_id IS NULL").count() == 0  # its text is that of document 2
+
+
+def test_texts_without_an_id_of_their_own_are_deduplicated_too(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(100)) for name in "abcd")
+    rows = [(None, one), (None, one + " end"), (None, two), (5, two + " end"), (6, two), (7, three), (7, four), (None, None)]
+    left = minhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, (r.text or "-")[0]) for r in left) == Counter([(None, "a"), (5, "b"), (7, "c"), (7, "d"), (None, "-")])
 
 
 def test_components_of_a_long_chain(spark):

@@ -113,6 +113,15 @@ def test_benchmark_items_are_found_in_long_documents(spark, documents, no_docume
     assert decontamination.find_items(table, items.limit(0)).count() == 0
 
 
+def test_a_leak_removes_only_its_own_text(spark):
+    """Documents without an id, or with the same one; the benchmark item is made up, and two of them hold half of it each."""
+    item = [f"w{i}" for i in range(40)]
+    texts = ["clean " * 9, "so " + " ".join(item), " ".join(item[:22]), " ".join(item[18:]), None]
+    docs = spark.createDataFrame([(i, t) for i in (None, 1) for t in texts], "doc_id long, text string")
+    left = decontamination.remove_contaminated(docs, spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(i, t) for i in (None, 1) for t in texts if t != texts[1]}
+
+
 def test_turns_survive_texts_that_imitate_control_strings(spark):
     """The chat turns are made up; several hold the template's own control strings."""
     texts = ["<|turn|>user<|text|>no<|end|>\n", "<\\|end|>", "<\\\\|", "<", "", None, "a<|", "|end|>\n$1 \\E"]

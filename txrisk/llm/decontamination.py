@@ -69,27 +69,39 @@ def item_sketches(items: DataFrame) -> DataFrame:
     return sized.join(smallest, "partition").select(F.explode("sketch").alias("hash"), "item_id", needed)
 
 
-def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """``doc_id, item_id, containment`` of each document (``doc_id, text``) that has at least ``MIN_CONTAINMENT`` of an item's shingles.
+def _holders(documents: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``item_id`` and ``containment`` of each row of ``documents`` that holds an item.
 
-    ``items`` has ``item_id, text``. Null and empty texts match nothing. An
-    item of fewer than five words is found only in a text of just these words.
-    Each row is judged by itself: repeated documents and items give repeated rows.
+    Candidates are known by a hash of the whole row, so texts without a
+    ``doc_id``, or with the same one, don't add up. Should two hashes be equal,
+    the verification still looks at each text alone.
     """
     sketches = stage(item_sketches(items), "item-sketches")
-    hashed = _with_words(documents, "doc_id").select("doc_id", F.explode(shingles(F.xxhash64)).alias("hash"))
-    hits = hashed.join(sketches, "hash").groupBy("doc_id", "item_id", "needed").agg(F.count_distinct("hash").alias("shared"))
-    candidates = stage(hits.where("shared >= needed").select("doc_id", "item_id").distinct(), "item-candidates")
+    documents = documents.select(*columns, "text", F.xxhash64(*columns, "text").alias("row"))
+    hashed = _with_words(documents, "row").select("row", F.explode(shingles(F.xxhash64)).alias("hash"))
+    hits = hashed.join(sketches, "hash").groupBy("row", "item_id", "needed").agg(F.count_distinct("hash").alias("shared"))
+    candidates = stage(hits.where("shared >= needed").select("row", "item_id").distinct(), "item-candidates")
 
     whole_items = _with_words(items, "item_id").select("item_id", F.array_distinct(shingles()).alias("item"))
-    wanted = candidates.join(whole_items, "item_id").withColumnRenamed("doc_id", "_doc")
-    suspects = documents.select("doc_id", "text").join(wanted, documents["doc_id"].eqNullSafe(wanted["_doc"]))
+    suspects = documents.join(candidates.join(whole_items, "item_id"), "row")
     found = F.size(F.array_intersect("item", shingles())) / F.size("item")
-    verified = _with_words(suspects, "doc_id", "item_id", "item").select("doc_id", "item_id", found.alias("containment"))
+    verified = _with_words(suspects, *columns, "item_id", "item").select(*columns, "item_id", found.alias("containment"))
     return verified.where(F.col("containment") >= MIN_CONTAINMENT)
 
 
+def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id, item_id, containment`` of each document (``doc_id, text``) that has at least ``MIN_CONTAINMENT`` of an item's shingles.
+
+    ``items`` has ``item_id, text``. Null and empty texts match nothing. An
+    item of fewer than five words is found only in a text of just these words.
+    Each row is judged by itself: repeated documents and items give repeated rows.
+    """
+    return _holders(documents, items, "doc_id")
+
+
 def remove_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """``documents`` without those that hold an item; rows without ``doc_id`` are judged together."""
-    leaks = stage(find_items(documents, items).select(F.col("doc_id").alias("_leak")).distinct(), "contaminated")
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["_leak"]), "left_anti")
+    """``documents`` without those that hold an item; each text is judged by itself, whatever its ``doc_id``."""
+    digest = F.sha2("text", 256)
+    holders = _holders(documents.select("doc_id", "text", digest.alias("_leak")), items, "doc_id", "_leak")
+    leaks = stage(holders.select("_leak").distinct(), "contaminated")
+    return documents.join(leaks, digest == leaks["_leak"], "left_anti")

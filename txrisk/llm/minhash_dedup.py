@@ -268,7 +268,17 @@ def near_duplicates(documents: DataFrame, percent: int = LINK_PERCENT) -> DataFr
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
-    """One document of every component, with all its columns; rows without ``doc_id`` stay."""
-    kept = near_duplicates(documents, percent).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    chosen = documents.join(stage(kept, "kept-ids"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(documents.where("doc_id IS NULL"))
+    """One document of every component, with all its columns: the one of smallest ``doc_id``.
+
+    Rows are numbered first, so that each text is judged by itself, also if its
+    ``doc_id`` is null or occurs again with another text. A document without
+    ``doc_id`` stays only if its component has none with one.
+    """
+    numbered = documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    numbered = stage(numbered, "numbered-documents")  # numbers may differ when they are made again
+    groups = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "document.text"), percent)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id")
+    ranked = numbered.select("row", "document.doc_id").join(groups, "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = stage(ranked.groupBy("component_id").agg(first.alias("first")).select("first.row"), "kept-rows")
+    return numbered.join(kept, "row", "left_semi").select("document.*")
