@@ -10,10 +10,13 @@ from txrisk.llm import (
     bpe,
     decontamination,
     hilbert_sharding,
+    lexical_search,
     minhash_dedup,
     quality_classifier,
     quality_rules,
     suffix_dedup,
+    token_alignment,
+    toxicity,
     url_filter,
     warc_archive,
 )
@@ -79,3 +82,22 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's learned quality score; a third of the labels is held out."""
     tables = (read_table(configure(spark), data_dir, name) for name in ("documents", "labels"))
     return quality_classifier.held_out_scores(*tables)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's learned toxicity score; a fifth of the labels is held out."""
+    tables = (read_table(configure(spark), data_dir, name) for name in ("documents", "labels"))
+    return toxicity.held_out_toxicity(*tables)
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    tables = (read_table(configure(spark), data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.rank_documents(*tables)
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_documents(read_table(configure(spark), data_dir, "documents"), *files)
