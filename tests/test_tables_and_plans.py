@@ -75,13 +75,12 @@ def test_full_history_reads_one_horizon_back(spark, mid_dir):
     assert plan.count("Window [") == 1
 
 
-@pytest.mark.parametrize("limit", [0, 100])
-def test_keep_keys_both_ways(spark, limit):
+def test_keep_keys(spark):
     from txrisk.operators.selection import keep_keys
 
     big = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d"), (1, "e")], "k bigint, v string")
     keys = spark.createDataFrame([(1,), (None,), (1,), (9,)], "k bigint")
-    got = sorted(r["v"] for r in keep_keys(big, keys, "k", limit=limit).collect())
+    got = sorted(r["v"] for r in keep_keys(big, keys, "k").collect())
     assert got == ["a", "c", "e"]
 
 

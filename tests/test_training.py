@@ -5,23 +5,25 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from txrisk.operators.encoding import fit_encoding
 from txrisk.operators.linear_model import LinearModel, predict
 from txrisk.operators.metrics import evaluate
 from txrisk.operators.training import TrainingDataError, fit_logistic, mean_log_loss
 from txrisk.plans import features as feat
 from txrisk.plans import model_jobs as jobs
 from txrisk.plans import standard as std
+from txrisk.session import materialize
 from txrisk.sources.feed import read_table
 
 
 @pytest.fixture(scope="module")
 def features(spark, mid_dir):
-    from txrisk.session import materialize
-
     return materialize(feat.training_features(read_table(spark, mid_dir, "tx_raw"), std.AS_OF))
 
 
-def test_fit_laws(spark, features):
+@pytest.mark.parametrize("folder", ["small_dir", "mid_dir", "odd_dir"])
+def test_fit_laws(spark, folder, request):
+    features = materialize(feat.training_features(read_table(spark, request.getfixturevalue(folder), "tx_raw"), std.AS_OF))
     encoding_df, weights = jobs.fit_model(features)
     enc = {(r["feature"], r["category"]): r["mean"] for r in encoding_df.collect()}
     wts = {(r["feature"], r["category"]): (r["weight"], r["mean"]) for r in weights.collect()}
@@ -31,18 +33,17 @@ def test_fit_laws(spark, features):
     model = LinearModel.from_rows([(f, c, w, m) for (f, c), (w, m) in wts.items()], "m", 1)
     train = jobs.train_rows(features)
     fitted = mean_log_loss(predict(train, model))
-    # A much longer, unstopped fit approximates the lowest reachable loss.
-    _, best_weights = jobs.fit_model(features, max_iter=200)
+    # A longer fit that stops only when nothing is gained approximates the lowest reachable loss.
+    encoding = fit_encoding(train, jobs.model_features(train.columns), capped=jobs.WIDE_CATEGORIES)
+    best_weights = fit_logistic(train, encoding, max_iter=45, least_gain=0.0)
     best_model = LinearModel.from_rows([tuple(r) for r in best_weights.collect()], "m", 2)
     best = mean_log_loss(predict(train, best_model))
-    assert fitted <= 1.10 * best
+    assert fitted <= 1.02 * best
     auc = dict(tuple(r) for r in evaluate(predict(jobs.holdout_rows(features), model)).collect())["roc_auc"]
     assert auc > 0.5
 
 
 def test_fit_refuses_one_class_and_empty(spark, features):
-    from txrisk.operators.encoding import fit_encoding
-
     rows = jobs.train_rows(features)
     enc = fit_encoding(rows, jobs.model_features(rows.columns), capped=jobs.WIDE_CATEGORIES, cap=10)
     with pytest.raises(TrainingDataError):
@@ -51,6 +52,25 @@ def test_fit_refuses_one_class_and_empty(spark, features):
         fit_logistic(rows.where("tx_fraud = 5"), enc)
 
 
+def test_fit_equals_a_general_solver(spark):
+    """The weights are those that another logistic regression finds, also with a null and an unlisted category."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = spark.range(4000).select(
+        (F.col("id") % 97 / 10).alias("x"),
+        F.when(F.col("id") % 7 != 0, F.element_at(F.array(*map(F.lit, "abc")), (F.col("id") % 3 + 1).cast("int"))).alias("kind"),
+        (F.xxhash64("id") % 10 + F.col("id") % 97 / 12 + F.col("id") % 3 > 8).cast("bigint").alias("tx_fraud"),
+    )
+    found = {(r.feature, r.category): r.weight for r in fit_logistic(rows, fit_encoding(rows, ["x", "kind"]), least_gain=0.0).collect()}
+    flags = [F.coalesce(F.col("kind") == k, F.lit(False)).cast("double").alias(k) for k in "abc"]
+    vectors = VectorAssembler(inputCols=["x", *"abc"], outputCol="features").transform(rows.select("x", "tx_fraud", *flags))
+    model = LogisticRegression(labelCol="tx_fraud", maxIter=500, tol=1e-12).fit(vectors)
+    want = [*model.coefficients, model.intercept]
+    keys = [("x", None), ("kind", "a"), ("kind", "b"), ("kind", "c"), ("(intercept)", None)]
+    assert [found[k] for k in keys] == pytest.approx(want, abs=1e-3)
+
+
 def test_training_job(spark, mid_dir):
     metrics = {r["metric"]: r for r in std.training_job(spark, mid_dir).collect()}
     assert set(metrics) == {"precision", "recall", "accuracy", "f1_score", "log_loss", "roc_auc"}
