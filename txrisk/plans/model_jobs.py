@@ -121,15 +121,21 @@ def training_job(
     anything is registered.
     """
     features = overwrite(training_features(feed, as_of, history=history), f"{out_root}/feature_table")
-    _, weights = fit_model(features)
-    version = store.add_version(model_name, weights, run_time)
-    model = store.model(model_name, version=version)
-    metrics = evaluate_model(features, model)
-    log_metrics(metrics, f"{out_root}/metrics_history", run_id=run_id, experiment=experiment, labels=labels, version=version)
+    model, metrics = train_version(features, store, model_name, run_time)
+    log_metrics(
+        metrics, f"{out_root}/metrics_history", run_id=run_id, experiment=experiment, labels=labels, version=model.version
+    )
     explanations_path = f"{out_root}/explanations"
     overwrite(explain_ranked(features, model), explanations_path)
-    result = metrics.select(F.lit(version).cast("bigint").alias("model_version"), "metric", "value")
-    return TrainingResult(version, result, f"{out_root}/feature_table", explanations_path)
+    result = metrics.select(F.lit(model.version).cast("bigint").alias("model_version"), "metric", "value")
+    return TrainingResult(model.version, result, f"{out_root}/feature_table", explanations_path)
+
+
+def train_version(features: DataFrame, store: ModelStore, model_name: str, run_time) -> tuple[LinearModel, DataFrame]:
+    """Fit on the train split of stored ``features``, register the next version and measure it on the holdout."""
+    _, weights = fit_model(features)
+    model = store.model(model_name, version=store.add_version(model_name, weights, run_time))
+    return model, evaluate_model(features, model)
 
 
 METRICS_HISTORY_COLUMNS = ("run_id", "experiment", "labels", "model_version", "metric", "value")

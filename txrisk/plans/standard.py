@@ -23,8 +23,8 @@ from txrisk.operators.selection import holdout_split as split_rows
 from txrisk.operators.selection import row_cap as cap_rows
 from txrisk.plans import features as feat
 from txrisk.plans import model_jobs as jobs
-from txrisk.plans import monitoring
-from txrisk.session import configure, job_folder, materialize
+from txrisk.plans import monitoring, schedule
+from txrisk.session import configure, job_folder, materialize, models_folder, run_folder
 from txrisk.sources import ingest
 from txrisk.sources import sql as sql_runner
 from txrisk.sources.feed import read_table
@@ -48,6 +48,7 @@ METRICS_LABELS = {"team": "team_name"}
 ROW_CAP = 10_000
 BUSY_TOP = 20
 LATE_WATERMARK = "2025-08-15 00:00:00"
+SCHEDULE = ("2025-08-30 12:01:00", "2025-08-31 12:01:00", "2025-11-01 00:01:00")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,9 +191,9 @@ def daily_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- model: training and versions -----------------------------------------------
 
 
-def _seeded_store(spark: SparkSession, data_dir: str, out: str) -> ModelStore:
+def _seeded_store(spark: SparkSession, data_dir: str, job: str) -> ModelStore:
     return ModelStore.seeded(
-        spark, f"{out}/models", read_table(spark, data_dir, "model_weights"), read_table(spark, data_dir, "model_registry")
+        spark, models_folder(spark, job), read_table(spark, data_dir, "model_weights"), read_table(spark, data_dir, "model_registry")
     )
 
 
@@ -210,8 +211,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the current experimental weights again as the model's next version."""
     configure(spark)
-    out = job_folder(spark, "register_model_version")
-    store = _seeded_store(spark, data_dir, out)
+    store = _seeded_store(spark, data_dir, "register_model_version")
     current = store.resolve(MODEL_NAME)
     weights = store.weights().where((F.col("model_name") == MODEL_NAME) & (F.col("version") == current))
     store.add_version(MODEL_NAME, weights.select("feature", "category", "weight", "mean"), RUN_TIME)
@@ -226,7 +226,7 @@ def resolve_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "training_job")
     feed = _feed(spark, data_dir)
-    store = _seeded_store(spark, data_dir, out)
+    store = _seeded_store(spark, data_dir, "training_job")
     result = jobs.training_job(
         feed,
         store,
@@ -241,18 +241,27 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "scoring_job")
-    store = _seeded_store(spark, data_dir, out)
+    store = _seeded_store(spark, data_dir, "scoring_job")
     return jobs.scoring_job(_feed(spark, data_dir), store, out, run_id=SCORE_RUN_ID, model_name=MODEL_NAME)
 
 
 def scoring_job_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "scoring_job_full_history")
-    store = _seeded_store(spark, data_dir, out)
+    store = _seeded_store(spark, data_dir, "scoring_job_full_history")
     return jobs.scoring_job(
         _feed(spark, data_dir), store, out, run_id=SCORE_FULL_RUN_ID, model_name=MODEL_NAME, history="full"
     )
 
 
+def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three scheduled runs of ingest, training and scoring over one store; each opens the store afresh."""
+    root, feed = run_folder(spark, "scheduled_runs"), _feed(spark, data_dir)
+    registry = read_table(spark, data_dir, "model_registry")
+    for run_time in SCHEDULE:
+        schedule.ScheduledRuns(spark, root, registry, MODEL_NAME).run(feed, run_time)
+    return schedule.ScheduledRuns(spark, root, registry, MODEL_NAME).scores()
+
+
 # -- feed quality -----------------------------------------------------------------
 
 

@@ -68,6 +68,13 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}" if root else run_folder(spark, job)
 
 
+def models_folder(spark: SparkSession, job: str) -> str:
+    """Where ``job`` keeps model versions: one folder for all jobs below ``spark.txrisk.root``, so that
+    scoring uses what training registered, or a new one for this run when that is unset."""
+    root = spark.conf.get("spark.txrisk.root", None)
+    return f"{root.rstrip('/')}/models" if root else f"{run_folder(spark, job)}/models"
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 

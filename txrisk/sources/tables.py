@@ -1,10 +1,11 @@
 """Table sinks addressed by path: overwrite, append with a schema check,
 create-if-absent, and overwrite of selected date partitions.
 
-Tables are Parquet folders. A table counts as present once a write committed:
-then it holds visible files, or Spark's ``_SUCCESS`` marker when it has no
-rows. A run that failed half way leaves only hidden folders and is redone. Paths come from the caller; nothing here
-deletes a folder it did not create in the same call.
+Tables are Parquet folders. A table counts as present once a write finished:
+then Spark's ``_SUCCESS`` marker lies in it, or the log of a streaming sink. A
+run that failed half way may leave files without either and is redone. Paths
+come from the caller; nothing here deletes a folder it did not create in the
+same call.
 """
 
 from __future__ import annotations
@@ -40,12 +41,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed table is stored at ``path``, whether a batch job or a stream wrote it."""
+    """True when a finished table is stored at ``path``, whether a batch job or a stream wrote it."""
+    return path_exists(spark, f"{path}/_SUCCESS") or written_by_stream(spark, path)
+
+
+def _visible(spark: SparkSession, path: str, folders: bool) -> list[str]:
     fs, jpath = _fs_path(spark, path)
-    if not fs.exists(jpath):
-        return False
-    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
-    return "_SUCCESS" in names or any(not name.startswith(("_", ".")) for name in names)
+    found = fs.listStatus(jpath) if fs.exists(jpath) else []
+    names = [status.getPath().getName() for status in found if status.isDirectory() == folders]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible folders in a folder, none when it doesn't exist."""
+    return _visible(spark, path, True)
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True when visible files lie directly in a folder."""
+    return bool(_visible(spark, path, False))
 
 
 def written_by_stream(spark: SparkSession, path: str) -> bool:
@@ -83,6 +97,15 @@ def _comparable(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name.lower(), f.dataType.simpleString()) for f in schema.fields]
 
 
+def check_schema(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Raise :class:`SchemaMismatch` unless ``df`` has the columns and types of the table at ``path``."""
+    stored = read(df.sparkSession, path).schema
+    # Partition columns are read back last; compare as stored.
+    ours = T.StructType([df.schema[c] for c in df.columns if c not in partition_by] + [df.schema[c] for c in partition_by])
+    if _comparable(stored) != _comparable(ours):
+        raise SchemaMismatch(f"writing to {path}: table has {stored.simpleString()}, rows have {ours.simpleString()}")
+
+
 def append_checked(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Append ``df`` to the table at ``path`` after checking its schema.
 
@@ -90,18 +113,8 @@ def append_checked(df: DataFrame, path: str, partition_by: Sequence[str] | None
     column names, order and types as the stored table, else
     :class:`SchemaMismatch` is raised and nothing is written. Returns ``df``.
     """
-    spark = df.sparkSession
-    if table_exists(spark, path):
-        stored = read(spark, path).schema
-        if partition_by:
-            # Partition columns are read back last; compare as stored.
-            mine = [f for f in df.schema.fields if f.name not in partition_by]
-            mine += [f for f in df.schema.fields if f.name in partition_by]
-            ours = T.StructType(mine)
-        else:
-            ours = df.schema
-        if _comparable(stored) != _comparable(ours):
-            raise SchemaMismatch(f"append to {path}: table has {stored.simpleString()}, rows have {ours.simpleString()}")
+    if table_exists(df.sparkSession, path):
+        check_schema(df, path, partition_by or ())
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -110,7 +123,10 @@ def append_checked(df: DataFrame, path: str, partition_by: Sequence[str] | None
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Rewrite only the partitions of ``path`` that occur in ``df`` (dynamic overwrite)."""
+    """Rewrite only the partitions of ``path`` that occur in ``df`` (dynamic overwrite).
+
+    Spark leaves no ``_SUCCESS`` marker in this mode, so it is added here.
+    """
     spark = df.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, None)
@@ -122,3 +138,5 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+    fs, marker = _fs_path(spark, f"{path}/_SUCCESS")
+    fs.create(marker, True).close()
