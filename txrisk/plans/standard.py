@@ -10,17 +10,22 @@ end to end; the functions they call take explicit parameters and paths.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import compromises, feed_quality
 from txrisk.operators import labels as label_ops
+from txrisk.operators.distributions import compare_columns
 from txrisk.operators.encoding import fit_encoding
 from txrisk.operators.linear_model import LinearModel, explain, feature_importance, predict
 from txrisk.operators.metrics import binned_auc, evaluate, threshold_sweep
 from txrisk.operators.registry import EXPERIMENTAL, resolve_aliases, resolve_version
 from txrisk.operators.selection import holdout_split as split_rows
 from txrisk.operators.selection import row_cap as cap_rows
+from txrisk.operators.windows import window_columns
+from txrisk.plans import backtest, fraud_signals
 from txrisk.plans import features as feat
 from txrisk.plans import model_jobs as jobs
 from txrisk.plans import monitoring, schedule
@@ -48,6 +53,7 @@ METRICS_LABELS = {"team": "team_name"}
 ROW_CAP = 10_000
 BUSY_TOP = 20
 LATE_WATERMARK = "2025-08-15 00:00:00"
+BACKTEST_MONTHS = (dt.date(2025, 6, 1), dt.date(2025, 7, 1), dt.date(2025, 8, 1))
 SCHEDULE = ("2025-08-30 12:01:00", "2025-08-31 12:01:00", "2025-11-01 00:01:00")
 
 
@@ -113,6 +119,23 @@ def compromise_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return compromises.flag_compromised(feed, stored)
 
 
+def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminals by the share of their cards that had fraud elsewhere within 28 days."""
+    return fraud_signals.common_purchase_points(_feed(spark, data_dir))
+
+
+def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment set against its customer's and terminal's profile."""
+    feed = _feed(spark, data_dir)
+    return fraud_signals.profile_features(feed, *(read_table(spark, data_dir, f"{kind}_profiles") for kind in ("customer", "terminal")))
+
+
+def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each number feature's distribution differs between the training and the scoring table."""
+    feed, columns = _feed(spark, data_dir), ("tx_amount", *window_columns("tx_amount", "customer_id"))
+    return compare_columns(feat.training_features(feed, AS_OF), feat.scoring_features(feed), columns, ("training", "scoring"))
+
+
 def row_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap_rows(feat.training_features(_feed(spark, data_dir), AS_OF), ROW_CAP)
 
@@ -253,6 +276,11 @@ def scoring_job_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three monthly fits, each measured on the month after it."""
+    return backtest.rolling_backtest(_feed(spark, data_dir), BACKTEST_MONTHS)
+
+
 def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three scheduled runs of ingest, training and scoring over one store; each opens the store afresh."""
     root, feed = run_folder(spark, "scheduled_runs"), _feed(spark, data_dir)
