@@ -195,34 +195,46 @@ def _open_pairs(
     """Pairs that share a bucket but no component yet, and could still be linked.
 
     In each bucket, only members outside the leader's component look for
-    partners. Shingles that no other open member has can't be common to a
-    pair, which bounds its similarity and rules out most pairs of near copies
-    that each have changes of their own. A pair comes from the first bucket
-    that it shares.
+    partners. What sets them apart from their leader's set is known: two
+    members of one leader differ in all shingles by which one of them differs
+    from it, except those that both do. Most changes to a copy are its own, so
+    this rules out nearly all pairs of copies that are each too far from the
+    leader. A pair comes from the first bucket that it shares.
     """
     component = F.coalesce("component", "node")
     placed = members.join(groups, "node", "left").withColumn("component", component)
-    mains = leaders.withColumnRenamed("leader", "node").join(groups, "node", "left").select("key", component.alias("main"))
-    placed = stage(placed.join(mains, "key").select("key", "node", "n_shingles", "component", "main"), "placed-members")
+    mains = leaders.withColumnRenamed("leader", "node").join(groups, "node", "left")
+    mains = mains.select("key", F.col("node").alias("leader"), component.alias("main"))
+    placed = stage(placed.join(mains, "key").select("key", "node", "n_shingles", "component", "main", "leader"), "placed-members")
     keys = placed.where("component != main").select("key").distinct()
     rest = stage(placed.join(keys, "key", "left_semi"), "open-buckets")
 
-    shingles = sets.join(rest.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
-    owners = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
-    own = owners.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
-    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    sized = rest.join(own, "node", "left").join(nodes.select("node", "bands"), "node").withColumn("shared", shared)
+    led = _with_both(rest.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), sets, "shingles")
+    changes = F.concat(F.array_except("shingles_a", "shingles_b"), F.array_except("shingles_b", "shingles_a"))
+    led = stage(led.select(F.col("a").alias("node"), F.col("b").alias("leader"), changes.alias("changes")), "changes")
+    changed = led.select("leader", "node", F.explode("changes").alias("shingle"))
+    own = changed.groupBy("leader", "shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    own = own.groupBy("leader", "node").agg(F.count("*").alias("own"))
+    common = (F.size("changes") - F.coalesce("own", F.lit(0))).alias("common")
+    measured = led.join(own, ["leader", "node"], "left").select("leader", "node", F.size("changes").alias("changed"), common)
+    # Two sets are similar enough if they differ in at most this share of their summed sizes.
+    allowed = F.lit(100 - percent) * F.col("n_shingles")
+    sized = rest.join(measured, ["leader", "node"]).join(nodes.select("node", "bands"), "node")
+    sized = sized.select("key", "node", "component", "main", "bands", "common", (F.lit(100 + percent) * F.col("changed") - allowed).alias("excess"))
     sized = stage(sized, "open-members")
 
-    def could_link(shared: Column, a: Column | str, b: Column | str) -> Column:
-        return 100 * shared >= percent * (F.col(a) + F.col(b) - shared)
+    def could_link(excess: Column, common: Column) -> Column:
+        return excess <= 2 * (100 + percent) * common
 
-    smallest = sized.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
-    seekers = sized.where("component != main").join(smallest, "key").where(could_link(F.col("shared"), "n_shingles", "smallest"))
-    others = sized.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "component", "shared", "bands")))
-    possible = could_link(F.least("shared", "shared_b"), "n_shingles", "n_shingles_b")
+    least = sized.groupBy("key").agg(
+        F.min("excess").alias("least"), F.min(F.col("excess") - 2 * (100 + percent) * F.col("common")).alias("least_apart")
+    )
+    seekers = sized.where("component != main").join(least, "key")
+    seekers = seekers.where(could_link(F.col("excess") + F.col("least"), F.col("common")) & (F.col("excess") + F.col("least_apart") <= 0))
+    others = sized.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "excess", "common", "bands")))
+    possible = could_link(F.col("excess") + F.col("excess_b"), F.least("common", "common_b"))
     first = F.get(F.array_intersect("bands", "bands_b"), F.lit(0)) == F.col("key")
-    pairs = seekers.join(others, "key").where((F.col("component") != F.col("component_b")) & possible & first)
+    pairs = seekers.drop("least", "least_apart").join(others, "key").where((F.col("component") != F.col("component_b")) & possible & first)
     return pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
 
 
