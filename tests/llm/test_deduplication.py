@@ -118,3 +118,10 @@ def test_cut_texts_stay_valid_and_keep_their_columns(documents):
 @pytest.mark.parametrize("operator", [minhash_dedup.near_duplicates, suffix_dedup.repeats_report])
 def test_empty_table(operator, no_documents):
     assert operator(no_documents).count() == 0
+
+
+def test_other_columns_keep_their_values(documents):
+    """The table has columns named like the operators' own."""
+    for kept in (suffix_dedup.without_repeats(documents), minhash_dedup.drop_near_duplicates(documents)):
+        assert kept.columns == documents.columns
+        assert {tuple(r) for r in kept.select("node", "quality", "cut").distinct().collect()} == {("a", "b", "c")}

@@ -84,3 +84,31 @@ def test_archive_restores_every_record(spark, scratch):
 def test_empty_archive(spark, scratch):
     warc_archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/empty")
     assert warc_archive.read_archive(spark, f"{scratch}/empty").count() == 0
+
+
+def test_urls_are_judged_by_the_nearest_labelled_node(spark):
+    """Against a plain tree in Python: sums up the tree, then the deepest node above a URL that has labels."""
+    rows = [("a.com", f"/shop/{kind}/{i}/view", 1, int(i < 20), int(i < 20 and kind == "x")) for i in range(40) for kind in "xy"]
+    rows += [("a.com", "/shop/x", 1, 0, 0), ("a.com", "/shop/new/1", 1, 0, 0), ("a.com", "/other", 1, 0, 0), ("a.com", "", 1, 0, 0), ("a.com", "/", 1, 0, 0)]
+    rows += [("b.com", f"/{i}", 1, 0, 0) for i in range(20)] + [("c.com", "/" + "d/" * 60 + str(i), 1, 1, 1) for i in range(9)]
+    urls = spark.createDataFrame(rows, "host string, path string, n long, n_labelled int, n_blocked int")
+    templates = url_filter.path_templates(urls)
+    found = {(r.host, r.template): (r.blocked_share, r.template_verdict) for r in url_filter.template_verdicts(templates).collect()}
+    assert {r.path: r.template for r in templates.where("host = 'a.com' AND n_labelled = 0 AND path NOT LIKE '%view'").collect()} == {
+        "/shop/x": "/shop/x", "/shop/new/1": "/shop/new/1", "/other": "/other", "": "", "/": "/"
+    }
+    assert found[("a.com", "/shop/x/*/view")] == (22 / 24, "block") and found[("a.com", "/shop/y/*/view")] == (2 / 24, "allow")
+    assert found[("a.com", "/shop/x")] == (22 / 24, "block")
+    for path in ("/shop/new/1", "/other", "", "/"):
+        assert found[("a.com", path)] == (22 / 44, "allow")
+    assert found[("b.com", "/*")] == (0.5, "allow")
+    assert found[("c.com", "/" + "d/" * 60 + "*")] == (11 / 13, "block")
+
+
+def test_urls_cannot_forge_fields(spark, scratch):
+    """Made-up URLs with other line ends of Unicode and field names in them."""
+    urls = [f"http://a/{end}WARC-Refers-To: <urn:page:5>{end}WARC-Payload-Digest: sha1:0" for end in (" ", "\u0085", " ", "\x0b", "\x0c")]
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    warc_archive.write_archive(pages, f"{scratch}/archive")
+    rows = warc_archive.read_archive(spark, f"{scratch}/archive").orderBy("page_id").collect()
+    assert [(r.page_id, r.url, r.refers_to, r.intact) for r in rows] == [(i, u, None, True) for i, u in enumerate(urls)]

@@ -134,3 +134,24 @@ def test_turns_survive_texts_that_imitate_control_strings(spark):
     assert by_id[1].well_ordered and not by_id[2].well_ordered
     assert [tuple(t) for t in by_id[2].back] == [("a<|text|>b\n", "x")]
     assert chat_format.conversation_digests(turns.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [30, 199, 200])
+def test_small_and_symbol_rich_sources_set_their_own_thresholds(spark, size):
+    """Made-up sources: plain prose, and one whose every document has over four symbols a word."""
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[i % 300 : i % 300 + 80]), "en", "prose") for i in range(600)]
+    rows += [(1000 + i, " ".join(w + "$$$$" + "$" * (k % 2) for k, w in enumerate(words[i % 300 : i % 300 + 80])), "en", "code") for i in range(size)]
+    rows += [(5000, " ".join(w + "#" for w in words[:80]), "en", "prose")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("quality", F.lit("mine"))
+    kept = quality_rules.good_documents(table)
+    assert kept.columns == table.columns and kept.where("quality = 'mine'").count() == len(rows) - 1
+    assert kept.where("doc_id = 5000").isEmpty()
+
+
+def test_short_items_are_found_inside_documents(spark):
+    items = spark.createDataFrame([(1, "Blue owl"), (2, "one two three four"), (3, "a b c d e f"), (4, None)], "item_id long, text string")
+    texts = ["the blue OWL sings at night", "blue", "blue owl", "owl blue", "one two three four five six", "x a b c d e f", "", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_items(documents, items).collect()}
+    assert found == {(0, 1), (2, 1), (4, 2), (5, 3)}

@@ -42,14 +42,28 @@ def _with_words(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*columns, F.explode(F.array(words(F.col("text")))).alias("words"))
 
 
-def shingles(make=lambda *parts: F.concat_ws(" ", *parts)) -> Column:
-    """Every run of five of the column ``words`` (all words of a shorter text), as text or as ``make`` gives."""
+def _text(*parts: Column) -> Column:
+    return F.concat_ws(" ", *parts)
+
+
+def _runs(length: int, make) -> Column:
+    """Every run of so many of the column ``words``; none when there are fewer."""
     tokens = F.col("words")
-    runs = F.transform(
-        F.sequence(F.lit(0), F.size(tokens) - SHINGLE_WORDS), lambda i: make(*(F.get(tokens, i + k) for k in range(SHINGLE_WORDS)))
-    )
-    padded = make(*(F.get(tokens, F.lit(k)) for k in range(SHINGLE_WORDS)))
-    return F.when(F.size(tokens) >= SHINGLE_WORDS, runs).when(F.size(tokens) > 0, F.array(padded)).otherwise(F.slice(F.array(padded), 1, 0))
+    places = F.filter(F.sequence(F.lit(0), F.greatest(F.size(tokens) - length, F.lit(0))), lambda i: i + length <= F.size(tokens))
+    return F.transform(places, lambda i: make(*(F.get(tokens, i + k) for k in range(length))))
+
+
+def item_shingles(make=_text) -> Column:
+    """Every run of five of an item's ``words``, or all words of a shorter item, as text or as ``make`` gives."""
+    out = _runs(SHINGLE_WORDS, make)
+    for length in range(1, SHINGLE_WORDS):
+        out = F.when(F.size("words") == length, _runs(length, make)).otherwise(out)
+    return out
+
+
+def document_shingles(short: list[int], make=_text) -> Column:
+    """Every run of five of a document's ``words``, and those of the lengths ``short`` that shorter items have."""
+    return F.concat(_runs(SHINGLE_WORDS, make), *(_runs(length, make) for length in short))
 
 
 def item_sketches(items: DataFrame) -> DataFrame:
@@ -58,7 +72,7 @@ def item_sketches(items: DataFrame) -> DataFrame:
     Items fall into partitions by the power of two of their size. ``needed``
     follows from the smallest sketch in the partition.
     """
-    hashes = F.sort_array(F.array_distinct(shingles(F.xxhash64)))
+    hashes = F.sort_array(F.array_distinct(item_shingles(F.xxhash64)))
     sized = _with_words(items, "item_id").select("item_id", hashes.alias("hashes"))
     sized = sized.where(F.size("hashes") > 0).select(
         "item_id", F.slice("hashes", 1, SKETCH).alias("sketch"), F.floor(F.log2(F.size("hashes"))).alias("partition")
@@ -77,14 +91,16 @@ def _holders(documents: DataFrame, items: DataFrame, *columns: str) -> DataFrame
     the verification still looks at each text alone.
     """
     sketches = stage(item_sketches(items), "item-sketches")
+    sizes = _with_words(items).select(F.size("words").alias("n")).where(F.col("n").between(1, SHINGLE_WORDS - 1)).distinct()
+    short = sorted(r.n for r in sizes.collect())
     documents = documents.select(*columns, "text", F.xxhash64(*columns, "text").alias("row"))
-    hashed = _with_words(documents, "row").select("row", F.explode(shingles(F.xxhash64)).alias("hash"))
+    hashed = _with_words(documents, "row").select("row", F.explode(document_shingles(short, F.xxhash64)).alias("hash"))
     hits = hashed.join(sketches, "hash").groupBy("row", "item_id", "needed").agg(F.count_distinct("hash").alias("shared"))
     candidates = stage(hits.where("shared >= needed").select("row", "item_id").distinct(), "item-candidates")
 
-    whole_items = _with_words(items, "item_id").select("item_id", F.array_distinct(shingles()).alias("item"))
+    whole_items = _with_words(items, "item_id").select("item_id", F.array_distinct(item_shingles()).alias("item"))
     suspects = documents.join(candidates.join(whole_items, "item_id"), "row")
-    found = F.size(F.array_intersect("item", shingles())) / F.size("item")
+    found = F.size(F.array_intersect("item", document_shingles(short))) / F.size("item")
     verified = _with_words(suspects, *columns, "item_id", "item").select(*columns, "item_id", found.alias("containment"))
     return verified.where(F.col("containment") >= MIN_CONTAINMENT)
 
@@ -93,7 +109,7 @@ def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, containment`` of each document (``doc_id, text``) that has at least ``MIN_CONTAINMENT`` of an item's shingles.
 
     ``items`` has ``item_id, text``. Null and empty texts match nothing. An
-    item of fewer than five words is found only in a text of just these words.
+    item of fewer than five words is found wherever these words follow each other.
     Each row is judged by itself: repeated documents and items give repeated rows.
     """
     return _holders(documents, items, "doc_id")

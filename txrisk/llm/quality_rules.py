@@ -2,13 +2,17 @@
 
 Fixed base rules drop documents that are too short or mostly repetition. For
 the other rules no cutoff suits every language and source, so each measure's
-distribution is kept as a sketch per language and source (counts in bins of
-fixed width, which merge exactly by addition), its quartiles set the
-threshold, and the documents are joined with their group's thresholds.
+distribution is kept as a sketch per language and source (counts in bins,
+which merge exactly by addition), its quartiles set the threshold, and the
+documents are joined with their group's thresholds. The language's sketch
+enters each source's with a fixed weight, so that a handful of documents
+doesn't set a threshold alone.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,17 +27,16 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-#: Width of a sketch's bins, and the bin that takes all higher values.
+#: Width of a sketch's bins up to a share of 1; above it each bin is wider than the last by this share.
 BIN = 0.01
-LAST_BIN = 300
 
 #: A threshold is the upper quartile plus this many interquartile ranges, and
 #: at least the measure's own margin above the quartile.
 RANGES = 3.0
 MARGINS = {"symbol_share": 0.08, "duplicate_line_share": 0.25, "repeat_share": 0.15, "upper_share": 0.15}
 
-#: A language and source with fewer documents uses its language's merged sketch.
-MIN_DOCUMENTS = 200
+#: The language's sketch counts as much as so many documents of the source.
+LANGUAGE_WEIGHT = 40
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper")
 _MEASURED = pa.struct([(c, pa.int64()) for c in _COUNTS])
@@ -86,31 +89,35 @@ def _shares(m: Column) -> dict[str, Column]:
     }
 
 
+def _bin(share: Column) -> Column:
+    above = F.ceil(F.log(F.greatest(share, F.lit(1.0))) / math.log(1 + BIN))
+    return F.when(share <= 1, F.ceil(share / BIN)).otherwise(round(1 / BIN) + above).cast("int")
+
+
+def _upper_edge(number: Column) -> Column:
+    ones = round(1 / BIN)
+    return F.when(number <= ones, number * BIN).otherwise(F.pow(F.lit(1 + BIN), number - ones))
+
+
 def group_thresholds(sketches: DataFrame) -> DataFrame:
     """``lang, source`` and one threshold per measure, from rows of ``lang, source, measure, bin, n``."""
-    merged = sketches.groupBy("lang", "measure", "bin").agg(F.sum("n").alias("all"))
-    sizes = sketches.where(F.col("measure") == next(iter(MARGINS))).groupBy("lang", "source").agg(F.sum("n").alias("size"))
-    groups = sizes.withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    language = sketches.groupBy("lang", "measure", "bin").agg(F.sum("n").alias("n"))
+    share = LANGUAGE_WEIGHT * F.col("n") / F.sum("n").over(Window.partitionBy("lang", "measure"))
+    language = language.select("lang", "measure", "bin", share.alias("n")).withColumnRenamed("lang", "_lang")
+    sources = sketches.select("lang", "source").distinct()
+    added = sources.join(language, F.expr("lang <=> _lang")).select("lang", "source", "measure", "bin", "n")
+    blended = sketches.select("lang", "source", "measure", "bin", F.col("n").cast("double").alias("n")).unionByName(added)
+    blended = blended.groupBy("lang", "source", "measure", "bin").agg(F.sum("n").alias("n"))
 
-    def same(df: DataFrame, *names: str) -> Column:
-        return F.expr(" AND ".join(f"{n} <=> _{n}" for n in names))
-
-    own = sketches.join(groups.where(F.col("size") >= MIN_DOCUMENTS), same(sketches, "lang", "source")).select(
-        "lang", "source", "measure", "bin", "n"
-    )
-    small = merged.join(groups.where(F.col("size") < MIN_DOCUMENTS), same(merged, "lang")).select(
-        "lang", F.col("_source").alias("source"), "measure", "bin", F.col("all").alias("n")
-    )
     group = Window.partitionBy("lang", "source", "measure")
     share = F.sum("n").over(group.orderBy("bin")) / F.sum("n").over(group)
     quartiles = (
-        own.unionByName(small)
-        .withColumn("share", share)
+        blended.withColumn("share", share + 1e-12)
         .groupBy("lang", "source", "measure")
-        .agg(*(F.min(F.when(F.col("share") >= q, F.col("bin"))).alias(name) for q, name in ((0.25, "low"), (0.75, "high"))))
+        .agg(*(_upper_edge(F.min(F.when(F.col("share") >= q, F.col("bin")))).alias(name) for q, name in ((0.25, "low"), (0.75, "high"))))
     )
     margin = F.create_map(*(F.lit(x) for pair in MARGINS.items() for x in pair))[F.col("measure")]
-    limit = F.col("high") * BIN + F.greatest(RANGES * BIN * (F.col("high") - F.col("low")), margin)
+    limit = F.col("high") + F.greatest(RANGES * (F.col("high") - F.col("low")), margin)
     return quartiles.groupBy("lang", "source").agg(
         *(F.max(F.when(F.col("measure") == m, limit)).alias(f"max_{m}") for m in MARGINS)
     )
@@ -131,7 +138,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
     shares = F.create_map(*(x for name, share in _shares(m).items() for x in (F.lit(name), share)))
     binned = measured.where(~failed).select("lang", "source", F.explode(shares).alias("measure", "share"))
-    bins = F.least(F.ceil(F.col("share") / BIN), F.lit(LAST_BIN)).cast("int").alias("bin")
+    bins = _bin(F.col("share")).alias("bin")
     sketches = stage(binned.groupBy("lang", "source", "measure", bins).agg(F.count("*").alias("n")), "quality-sketches")
     limits = stage(group_thresholds(sketches), "quality-thresholds").withColumnsRenamed({"lang": "_lang", "source": "_source"})
 
@@ -146,3 +153,9 @@ def quality_report(documents: DataFrame) -> DataFrame:
     """One row per document with its counts and whether it is kept."""
     counts = [f"quality.{c}" for c in (*_COUNTS[:5], "base_failed", "kept")]
     return judge_quality(documents.select("doc_id", "text", "lang", "source")).select("doc_id", *counts)
+
+
+def good_documents(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that the rules keep, with all their columns as they are."""
+    rows = documents.select("text", "lang", "source", F.struct("*").alias("document"))
+    return judge_quality(rows).where("quality.kept").select("document.*")

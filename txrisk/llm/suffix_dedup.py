@@ -1,4 +1,4 @@
-"""Exact removal of long repeated byte strings, by distributed prefix doubling.
+"""Exact removal of long repeated byte strings, by ranking blocks of positions with ever longer prefixes.
 
 A position is repeated when the ``THRESHOLD`` bytes from it also start
 elsewhere, in the same text or another. Suffix sorting finds these positions
@@ -220,18 +220,18 @@ def _without_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Arra
     return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), *[pa.int64()] * 3), strict=True)], _CUT_TEXT.names)
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, cut: str = "cut") -> DataFrame:
     """All rows and columns of ``documents`` (``doc_id, text``) with a struct ``cut`` of the text left and its counts.
 
     Every byte covered by a string of ``THRESHOLD`` bytes that also starts
     elsewhere goes, in all of its places; strings never span two texts.
-    ``cut.text`` has the remaining bytes. A column named ``cut`` is replaced. A null text is empty. Repeated rows
+    ``cut.text`` has the remaining bytes. A column of the struct's name is replaced. A null text is empty. Repeated rows
     are copies of each other, so texts of ``THRESHOLD`` bytes or more vanish.
     """
     spans = repeated_spans(documents).groupBy("doc", "print").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    cut = _without_spans(_bytes(F.col("row.text")), F.col("_spans.start"), F.col("_spans.end"))
-    rows = _keyed(documents.drop("cut")).join(spans, ["doc", "print"], "left")
-    return rows.select("row.*", cut.alias("cut"))
+    left = _without_spans(_bytes(F.col("row.text")), F.col("_spans.start"), F.col("_spans.end"))
+    rows = _keyed(documents.drop(cut)).join(spans, ["doc", "print"], "left")
+    return rows.select("row.*", left.alias(cut))
 
 
 def repeats_report(documents: DataFrame) -> DataFrame:
@@ -246,10 +246,13 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     A character that a cut splits goes too, together with any U+FFFD of that text.
     """
-    cut = remove_repeats(documents)
-    left = F.col("cut.text").cast("string")
+    name = "cut"
+    while name in documents.columns:
+        name += "_"
+    cut = remove_repeats(documents, name)
+    left = F.col(f"{name}.text").cast("string")
     whole = F.when(F.is_valid_utf8(left), left).otherwise(F.replace(F.make_valid_utf8(left), F.lit("\ufffd"), F.lit("")))
-    edited = cut.withColumn("text", F.when(F.col("cut.n_removed") > 0, whole).otherwise(F.col("text")))
+    edited = cut.withColumn("text", F.when(F.col(f"{name}.n_removed") > 0, whole).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         edited = edited.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
     return edited.select(*documents.columns)

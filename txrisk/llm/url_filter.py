@@ -4,9 +4,10 @@ A rule such as ``org/`` or ``example.org/es/`` holds for its host, every
 subdomain, and every path that starts with the rule's path; the longest
 fitting rule decides. For URLs without a rule, each host's paths form a tree
 of templates: positions where nearly every URL has its own value become
-``*``, sibling branches whose labelled shares do not differ significantly
-pool their evidence, and a template is blocked when its smoothed share of
-blocked labels is high.
+``*``. Labels are summed up the tree, and at every depth sibling branches
+whose labelled shares do not differ significantly pool their evidence. A URL
+is judged by the deepest node above it that has labels, and blocked when that
+node's smoothed share of blocked ones is high.
 
 Everything is built from DataFrame and SQL functions.
 """
@@ -22,10 +23,6 @@ from txrisk.llm.staging import stage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Path segments that get a place of their own in the tree; the rest of a
-#: deeper path counts as one further segment.
-TREE_DEPTH = 4
-
 #: A position is variable when it has at least this many values and their
 #: number is at least this share of the URLs that reach it.
 VARIABLE_VALUES = 8
@@ -34,7 +31,7 @@ VARIABLE_SHARE = 0.3
 #: Siblings are pooled while their blocked shares lie within this many standard errors.
 SIMILAR_ERRORS = 1.96
 
-#: Evidence of this many labels at the overall blocked share is added to every template.
+#: Evidence of this many labels, half of them blocked, is added to every node, so hosts without labels are allowed.
 PRIOR_LABELS = 4.0
 BLOCK_SHARE = 0.8
 
@@ -68,54 +65,63 @@ def rule_verdicts(urls: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFram
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
-    """Add ``parent`` and ``template`` to rows of ``host, path, n``: the path with variable segments as ``*``."""
+    """Add ``template`` to rows of ``host, path, n``: the path with variable segments as ``*``.
+
+    One step for each depth, which only looks at nodes that enough paths reach; what follows a smaller node can't be variable.
+    """
     parts = F.split("path", "/")
-    tail = F.array_join(F.slice(parts, F.lit(TREE_DEPTH + 2), F.size(parts)), "/")
-    first = F.slice(parts, 2, TREE_DEPTH)
-    rows = urls.withColumn("_parts", F.when(F.size(parts) > TREE_DEPTH + 1, F.array_append(first, tail)).otherwise(first))
-    rows = rows.withColumns({"parent": F.lit(""), "template": F.lit("")})
-    for depth in range(TREE_DEPTH + 1):
-        part = F.get("_parts", F.lit(depth))
-        values = rows.where(part.isNotNull()).groupBy("host", "template", part.alias("_part")).agg(F.sum("n").alias("n"))
-        variable = (
-            values.groupBy("host", "template")
-            .agg(F.count("*").alias("values"), F.sum("n").alias("urls"))
-            .where((F.col("values") >= VARIABLE_VALUES) & (F.col("values") >= VARIABLE_SHARE * F.col("urls")))
-            .select("host", "template", F.lit("*").alias("_any"))
-        )
-        rows = rows.join(variable, ["host", "template"], "left").withColumns(
-            {
-                "parent": F.when(part.isNotNull(), F.col("template")).otherwise(F.col("parent")),
-                "template": F.when(part.isNotNull(), F.concat("template", F.lit("/"), F.coalesce("_any", part))).otherwise(F.col("template")),
-            }
-        )
-        rows = stage(rows.drop("_any"), "url-templates")
-    return rows.drop("_parts")
+    rows = urls.select("*", F.slice(parts, 2, F.size(parts)).alias("_rest"), F.lit("").alias("template"))
+    finished = []
+    while True:
+        part = F.get("_rest", F.lit(0))
+        values = rows.where(part.isNotNull()).groupBy("host", "template", part.alias("_part")).agg(F.count("*").alias("paths"), F.sum("n").alias("n"))
+        nodes = values.groupBy("host", "template").agg(F.count("*").alias("values"), F.sum("paths").alias("paths"), F.sum("n").alias("urls"))
+        variable = (F.col("values") >= VARIABLE_VALUES) & (F.col("values") >= VARIABLE_SHARE * F.col("urls"))
+        nodes = stage(nodes.where(F.col("paths") >= VARIABLE_VALUES).select("host", "template", variable.alias("_any")), "url-nodes")
+        met = rows.join(nodes, ["host", "template"], "left")
+        whole = F.concat("template", F.when(F.size("_rest") > 0, F.lit("/")).otherwise(""), F.array_join("_rest", "/"))
+        stays = F.col("_any").isNull() | part.isNull()
+        finished.append(met.where(stays).withColumn("template", whole).drop("_rest", "_any"))
+        deeper = F.concat("template", F.lit("/"), F.when(F.col("_any"), "*").otherwise(part))
+        rest = F.slice("_rest", 2, F.size("_rest"))
+        rows = stage(met.where(~stays).withColumns({"template": deeper, "_rest": rest}).drop("_any"), "url-templates")
+        if rows.isEmpty():
+            break
+    out = finished[0]
+    for more in finished[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def _nodes_above(templates: DataFrame, *columns: str) -> DataFrame:
+    """One row for each template and node on its way from the root: ``depth, parent, node``."""
+    parts = F.split("template", "/")
+    depths = templates.select("host", "template", *columns, parts.alias("_parts"), F.explode(F.sequence(F.lit(1), F.size(parts))).alias("depth"))
+    node, parent = (F.array_join(F.slice("_parts", F.lit(1), F.col("depth") - k), "/") for k in (0, 1))
+    return depths.select("host", "template", *columns, "depth", F.when(F.col("depth") > 1, parent).alias("parent"), node.alias("node"))
 
 
 def template_verdicts(templates: DataFrame) -> DataFrame:
-    """``host, template, blocked_share, template_verdict`` from rows with ``n``, ``n_labelled`` and ``n_blocked``."""
+    """``host, template, blocked_share, template_verdict`` from rows with ``n_labelled`` and ``n_blocked``."""
     sums = [F.sum(c).alias(c) for c in ("n_labelled", "n_blocked")]
-    leaves = templates.groupBy("host", "parent", "template").agg(*sums)
-    overall = leaves.agg(F.try_divide(F.sum("n_blocked"), F.sum("n_labelled"))).first()[0] or 0.0
-    share = F.try_divide("n_blocked", "n_labelled")
-    labelled = leaves.where("n_labelled > 0").withColumns({"_share": share})
-    siblings = Window.partitionBy("host", "parent").orderBy("_share", "template")
+    leaves = stage(templates.groupBy("host", "template").agg(*sums), "url-leaves")
+    labelled = _nodes_above(leaves.where("n_labelled > 0"), "n_labelled", "n_blocked")
+    labelled = labelled.groupBy("host", "depth", "parent", "node").agg(*sums).withColumn("_share", F.col("n_blocked") / F.col("n_labelled"))
+
+    siblings = Window.partitionBy("host", "depth", "parent").orderBy("_share", "node")
     before, n_before = F.lag("_share").over(siblings), F.lag("n_labelled").over(siblings)
     pooled = (F.col("n_blocked") + before * n_before) / (F.col("n_labelled") + n_before)
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n_labelled") + 1 / n_before))
     apart = F.coalesce(F.col("_share") - before > SIMILAR_ERRORS * error, F.lit(False))
     branches = labelled.withColumn("_apart", apart.cast("int")).withColumn("_branch", F.sum("_apart").over(siblings))
-    evidence = branches.groupBy("host", "parent", "_branch").agg(*sums)
-    known = branches.select("host", "parent", "template", "_branch").join(evidence, ["host", "parent", "_branch"])
-    # A branch without any label of its own is judged by all its siblings together.
-    family = labelled.groupBy("host", "parent").agg(*sums)
-    unknown = leaves.where("n_labelled = 0").select("host", "parent", "template").join(family, ["host", "parent"], "left")
-    judged = known.drop("_branch").unionByName(unknown)
-    smoothed = (F.coalesce("n_blocked", F.lit(0)) + PRIOR_LABELS * overall) / (F.coalesce("n_labelled", F.lit(0)) + PRIOR_LABELS)
-    return judged.select("host", "parent", "template", smoothed.alias("blocked_share")).withColumn(
-        "template_verdict", F.when(F.col("blocked_share") >= BLOCK_SHARE, "block").otherwise("allow")
-    )
+    branch = Window.partitionBy("host", "depth", "parent", "_branch")
+    smoothed = (F.sum("n_blocked").over(branch) + PRIOR_LABELS / 2) / (F.sum("n_labelled").over(branch) + PRIOR_LABELS)
+    known = branches.select("host", "node", "depth", smoothed.alias("blocked_share"))
+
+    met = _nodes_above(leaves).join(known, ["host", "node", "depth"], "left")
+    nearest = F.max_by("blocked_share", F.when(F.col("blocked_share").isNotNull(), F.col("depth")))
+    judged = met.groupBy("host", "template").agg(F.coalesce(nearest, F.lit(0.5)).alias("blocked_share"))
+    return judged.withColumn("template_verdict", F.when(F.col("blocked_share") >= BLOCK_SHARE, "block").otherwise("allow"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -134,8 +140,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame
         "n_labelled": F.when(F.col("verdict").isNotNull(), F.col("n")).otherwise(0),
         "n_blocked": F.when(F.col("verdict") == "block", F.col("n")).otherwise(0),
     }
-    templates = path_templates(ruled.withColumns(labels))
-    judged = templates.join(template_verdicts(templates), ["host", "parent", "template"]).select(
+    templates = stage(path_templates(ruled.withColumns(labels)), "judged-urls")
+    judged = templates.join(template_verdicts(templates), ["host", "template"]).select(
         "host", "path", "rule", F.coalesce("verdict", "template_verdict").alias("verdict"), "template", "blocked_share"
     )
     return rows.join(judged, ["host", "path"]).select("page_id", "host", "path", "rule", "verdict", "template", "blocked_share")

@@ -65,7 +65,8 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00
 
 
 def _field(name: str) -> Column:
-    return F.regexp_extract(F.col("head").cast("string"), rf"(?m)^{name}: (.*)$", 1)
+    """A header field. Only a line feed ends a line here, not the other line ends of Unicode, which a URL may have."""
+    return F.regexp_extract(F.col("head").cast("string"), rf"(?dm)^{name}: (.*)\r$", 1)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
