@@ -20,7 +20,7 @@ from txrisk.sources.feed import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the adaptive quality rules."""
     configure(spark)
-    return quality_rules.judge_quality(docs).where("quality.kept").select(*docs.columns)
+    return quality_rules.good_documents(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -64,3 +64,11 @@ def test_fraud_counts_equal_a_plain_count(spark, small_dir):
     for hot_rows in (None, 50):
         found = terminal_fraud_features(feed, hot_rows=hot_rows).withColumn("tx_ts", F.unix_seconds("tx_ts"))
         assert collections.Counter(map(tuple, found.collect())) == expected
+
+
+def test_very_long_compromises_end_with_the_calendar(spark):
+    from txrisk.operators.compromises import parse_windows
+
+    lines = ["2025-01-01,customer,5,200000000", "2025-01-01,customer,6,99999999999999999999", "2025-01-01,terminal,7,2"]
+    found = {r.id: r.days for r in parse_windows(spark.createDataFrame([(x,) for x in lines], "line string")).selectExpr("id", "datediff(end, start) AS days").collect()}
+    assert found[7] == 2 and found[5] == found[6] > 2_900_000

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _START = r"(\d{4}-\d{2}-\d{2}(?:[ T]+\d{2}:\d{2}:\d{2})?)"
+_LAST_DAY = "9999-12-31"
 _DAYS = r"0*([1-9]\d*)\s*(?:d|days)?"
 _ID = r"0*([1-9]\d*)"
 #: Field order of the three spellings: START,KIND,ID,DAYS with commas or semicolons, and a sentence.
@@ -30,9 +31,11 @@ def parse_windows(lines: DataFrame) -> DataFrame:
         F.lower(first((by_comma, 2), (by_semicolon, 2), (_SENTENCE, 1))).alias("kind"),
         first((by_comma, 3), (by_semicolon, 3), (_SENTENCE, 2)).try_cast("bigint").alias("id"),
         start.try_cast("timestamp").alias("start"),
-        first((by_comma, 4), (by_semicolon, 4), (_SENTENCE, 4)).try_cast("int").alias("days"),
+        first((by_comma, 4), (by_semicolon, 4), (_SENTENCE, 4)).cast("double").alias("days"),
     )
-    end = F.timestamp_micros(F.unix_micros("start") + F.col("days").cast("bigint") * 86_400_000_000)
+    # A window that would end after the last day that has a date ends then.
+    days = F.least("days", F.date_diff(F.lit(_LAST_DAY).cast("date"), F.to_date("start"))).cast("bigint")
+    end = F.timestamp_micros(F.unix_micros("start") + days * 86_400_000_000)
     return windows.where("id IS NOT NULL AND start IS NOT NULL AND days IS NOT NULL").select("kind", "id", "start", end.alias("end")).distinct()
 
 

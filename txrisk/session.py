@@ -26,6 +26,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.caseSensitive": "false",
+    # Bounds what a Python task holds of rows with long texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
