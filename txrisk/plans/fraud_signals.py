@@ -1,4 +1,4 @@
-"""Signals around payments: where card data may have been stolen, and how payments fit their profiles."""
+"""Signals around payments: where card data may have been stolen, how payments fit their profiles, and cards that travel too fast."""
 
 from __future__ import annotations
 
@@ -88,3 +88,43 @@ def profile_features(feed: DataFrame, customers: DataFrame, terminals: DataFrame
 
 def _finite_as(column: str) -> Column:
     return _finite(column).alias(column)
+
+
+def travel_features(feed: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Every payment with the time, distance and speed since the same card's previous payment.
+
+    Times are whole seconds, and payments of one second don't see each other.
+    If the card paid at several terminals in its previous second, the nearest
+    counts. The features are null for a card's first payment, and where the
+    customer, the time or the terminal's place is unknown.
+
+    A card's seconds are put in order day by day; each day takes the last
+    second before it from a table of days, so a busy card spreads over many tasks.
+    """
+    places = terminals.select("terminal_id", *map(_finite_as, ("loc_x", "loc_y"))).where("loc_x IS NOT NULL AND loc_y IS NOT NULL")
+    rows = feed.select("tx_id", "customer_id", "terminal_id", "tx_ts").join(places, "terminal_id", "left")
+    second = F.when(F.col("loc_x").isNotNull() & F.col("customer_id").isNotNull(), F.unix_seconds("tx_ts"))
+    rows = rows.withColumn("second", second)
+
+    day = F.floor(F.col("second") / 86_400).alias("day")
+    seconds = rows.where("second IS NOT NULL").groupBy("customer_id", "second", day).agg(F.collect_set(F.struct("loc_x", "loc_y")).alias("places"))
+    here = F.struct("second", "places")
+    days = seconds.groupBy("customer_id", "day").agg(F.max_by(here, "second").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("customer_id").orderBy("day"))
+    days = days.select("customer_id", "day", before.alias("before"))
+    earlier = F.lag(here).over(Window.partitionBy("customer_id", "day").orderBy("second"))
+    previous = seconds.withColumn("earlier", earlier).join(days, ["customer_id", "day"])
+    previous = previous.select("customer_id", "second", F.coalesce("earlier", "before").alias("previous"))
+
+    joined = rows.join(previous, ["customer_id", "second"], "left")
+    distance = F.array_min(F.transform("previous.places", lambda p: F.hypot(F.col("loc_x") - p["loc_x"], F.col("loc_y") - p["loc_y"])))
+    passed = F.col("second") - F.col("previous.second")
+    return joined.select(
+        "tx_id",
+        "customer_id",
+        "terminal_id",
+        "tx_ts",
+        passed.alias("seconds_since_previous"),
+        distance.alias("distance_from_previous"),
+        (distance / passed).alias("speed"),
+    )

@@ -24,11 +24,12 @@ from txrisk.operators.metrics import binned_auc, evaluate, threshold_sweep
 from txrisk.operators.registry import EXPERIMENTAL, resolve_aliases, resolve_version
 from txrisk.operators.selection import holdout_split as split_rows
 from txrisk.operators.selection import row_cap as cap_rows
+from txrisk.operators.sql_functions import register_models
 from txrisk.operators.windows import window_columns
 from txrisk.plans import backtest, fraud_signals
 from txrisk.plans import features as feat
 from txrisk.plans import model_jobs as jobs
-from txrisk.plans import monitoring, schedule
+from txrisk.plans import investigations, monitoring, schedule, sql_scripts
 from txrisk.session import configure, job_folder, materialize, models_folder, run_folder
 from txrisk.sources import ingest
 from txrisk.sources import sql as sql_runner
@@ -43,6 +44,7 @@ from txrisk.streaming import scoring as stream_scoring
 AS_OF = "2026-03-20"
 SNAPSHOT_AT = "2025-09-01 00:00:00"
 MODEL_NAME = "fraud_detector"
+SHADOW_MODEL_NAME = "fraud_detector_shadow"
 RUN_TIME = "2025-09-01 01:00:00"
 TRAIN_RUN_ID = "train_2025_09_01"
 SCORE_RUN_ID = "score_2025_09_01T01"
@@ -62,11 +64,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tx_raw")
 
 
-def _current_model(spark: SparkSession, data_dir: str) -> LinearModel:
+def _current_model(spark: SparkSession, data_dir: str, name: str = MODEL_NAME) -> LinearModel:
     registry = read_table(spark, data_dir, "model_registry")
     weights = read_table(spark, data_dir, "model_weights")
-    version = resolve_version(registry, MODEL_NAME, EXPERIMENTAL)
-    return LinearModel.from_table(weights, MODEL_NAME, version)
+    version = resolve_version(registry, name, EXPERIMENTAL)
+    return LinearModel.from_table(weights, name, version)
 
 
 # -- feature tables -----------------------------------------------------------
@@ -130,6 +132,25 @@ def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_signals.profile_features(feed, *(read_table(spark, data_dir, f"{kind}_profiles") for kind in ("customer", "terminal")))
 
 
+def travel_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with the speed at which its card would have travelled since the payment before."""
+    return fraud_signals.travel_features(_feed(spark, data_dir), read_table(spark, data_dir, "terminal_profiles"))
+
+
+def daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's 100 riskiest cards by the current model."""
+    return investigations.daily_alerts(jobs.backfill_scoring(_feed(spark, data_dir), _current_model(spark, data_dir)))
+
+
+def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's frauds, by the latest reports, in cases with what they cost."""
+    feed, reports = _feed(spark, data_dir), read_table(spark, data_dir, "label_updates")
+    payments = feed_quality.first_deliveries(feed)
+    valid, _ = label_ops.split_reports(reports, label_ops.known_ids(feed))
+    labels = label_ops.merge_labels(payments.select("tx_id", "tx_fraud"), label_ops.winning_reports(valid))
+    return investigations.fraud_cases(payments, labels, reports)
+
+
 def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each number feature's distribution differs between the training and the scoring table."""
     feed, columns = _feed(spark, data_dir), ("tx_amount", *window_columns("tx_amount", "customer_id"))
@@ -402,6 +423,21 @@ def sql_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_runner.dry_run(spark, DRY_RUN_QUERY, {"tx_raw": _feed(spark, data_dir)})
 
 
+def sql_model_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each terminal's expected loss on the latest day, by SQL text that calls two models."""
+    payments = feat.scoring_features(_feed(spark, data_dir), history="full")
+    register_models(spark, [_current_model(spark, data_dir, name) for name in (MODEL_NAME, SHADOW_MODEL_NAME)])
+    out, names = job_folder(spark, "sql_model_functions"), {"model": MODEL_NAME, "shadow": SHADOW_MODEL_NAME}
+    return sql_runner.sql_to_table(spark, sql_scripts.TERMINAL_LOSSES, f"{out}/terminal_losses", {"payments": payments}, names)
+
+
+def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, nulls, distinct values and padding of every column of the base tables, by a SQL script."""
+    views = {"tx_raw": _feed(spark, data_dir), "label_updates": read_table(spark, data_dir, "label_updates"), **_profiles(spark, data_dir)}
+    out = f"{job_folder(spark, 'profile_tables')}/column_profile"
+    return sql_runner.run_script(spark, sql_scripts.PROFILE_COLUMNS, out, views, {"tables": list(views)})
+
+
 # -- streams ----------------------------------------------------------------------
 
 
