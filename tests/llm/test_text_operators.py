@@ -77,6 +77,21 @@ def test_quality_of_odd_rows(documents, no_documents):
     assert quality_rules.quality_report(no_documents).count() == 0
 
 
+def test_scores_separate_documents_by_their_words(spark):
+    """Made-up texts alike in all counts: only the choice of words tells good from bad."""
+    pick = random.Random(4)
+    shared, kinds = [f"w{i:03}" for i in range(200)], ([f"x{i:03}" for i in range(30)], [f"y{i:03}" for i in range(30)])
+    rows = []
+    for i in range(900):
+        words = pick.sample(shared, 50) + pick.sample(kinds[i % 2], 6)
+        pick.shuffle(words)
+        rows.append((i, " ".join(words), i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality_classifier.held_out_scores(table.drop("quality"), table.drop("text"))
+    held_out = scored.where("held_out").join(table, "doc_id")
+    assert held_out.where("predicted = quality").count() >= 0.97 * held_out.count() > 200
+
+
 def test_scores_separate_held_out_documents(spark):
     pick = random.Random(1)
 

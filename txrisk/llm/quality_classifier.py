@@ -3,18 +3,24 @@
 In the Bradley-Terry model a document wins against another with the
 probability logistic(s - t), where s and t are their scores. Labelled good and
 bad documents are paired, and a linear score is fitted by logistic loss on the
-differences of their features. A quantile of the labelled documents' scores,
+differences of their features: counts of the text, and how much of it is made
+up of words that tell good from bad. A quantile of the labelled documents' scores,
 as many as are bad, then becomes the cutoff at which the reported score is one half.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txrisk.llm.quality_rules import measure
 from txrisk.llm.staging import stage
+from txrisk.llm.terms import Terms, clear_features, labelled_sample
 
 #: The fit uses at most so many labelled documents of each class, chosen by a hash of their id.
 SAMPLE_PER_CLASS = 5_000
@@ -22,6 +28,9 @@ SAMPLE_PER_CLASS = 5_000
 #: Documents of the other class that each sampled document is compared with.
 OPPONENTS = 8
 
+#: At most so many hashed words and word beginnings are features.
+WORD_FEATURES = 200
+
 PENALTY = 1e-3
 STEPS = 30
 
@@ -42,10 +51,17 @@ def features(counts: Column) -> list[Column]:
     ]
 
 
+def word_shares(terms: Terms, texts: pa.Array, n_words: pa.Array, n_features: int) -> np.ndarray:
+    """One row for each text: the root of each feature's share of the words."""
+    x = np.zeros((len(texts), n_features))
+    for row, text in zip(x, texts, strict=True):
+        counts = terms.count(text.as_py())
+        row[list(counts)] = list(counts.values())
+    return np.sqrt(x / np.maximum(n_words.to_numpy(zero_copy_only=False), 1)[:, None])
+
+
 def fit_preferences(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
-    """Weights of the linear score, from rows of features; all zero when a class is missing."""
-    if not len(good) or not len(bad):
-        return np.zeros(good.shape[1])
+    """Weights of the linear score, from rows of features of both classes."""
     row = np.arange(max(len(good), len(bad)))
     x = np.concatenate([good[row % len(good)] - bad[(row + k * len(bad) // OPPONENTS) % len(bad)] for k in range(OPPONENTS)])
     scale = x.std(axis=0) + 1e-9
@@ -67,22 +83,38 @@ def score_documents(documents: DataFrame, labels: DataFrame, learn: Column) -> D
     ignored. A null text counts as empty. Without labels of both kinds every
     score is one half.
     """
-    measured = documents.select("doc_id", measure("text").alias("m"))
-    values = stage(measured.select("doc_id", F.array(*features(F.col("m"))).alias("x")), "quality-features")
-    usable = labels.where(learn & F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    known = stage(values.join(usable, "doc_id"), "preference-labels")
-
-    def sample(quality: int) -> np.ndarray:
-        rows = known.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS).collect()
-        return np.array([r.x for r in rows]).reshape(len(rows), -1 if rows else len(features(F.col("m"))))
-
-    weights = fit_preferences(sample(1), sample(0)).tolist()
-    linear = sum((F.lit(w) * F.col("x")[i] for i, w in enumerate(weights)), F.lit(0.0))
+    labels = labels.where(learn)
+    sample = labelled_sample(documents, labels, "quality", SAMPLE_PER_CLASS)
+    if sample.select("label").distinct().count() < 2:
+        return documents.select("doc_id", F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
+    chosen = clear_features(sample, WORD_FEATURES)
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def words(texts: pa.Array, n_words: pa.Array) -> pa.Array:
+        return pa.array(list(word_shares(Terms(chosen), texts, n_words, len(chosen))), pa.list_(pa.float64()))
+
+    counts = features(F.col("m"))
+    rows = sample.select("label", "text", measure("text").alias("m"))
+    rows = rows.select("label", F.array(*counts).alias("counts"), words("text", "m.n_words").alias("words")).collect()
+    good, bad = (np.array([r.counts + r.words for r in rows if r.label == side]) for side in (1, 0))
+    weights = fit_preferences(good, bad)
+    word_weights = weights[len(counts) :]
+
+    @F.arrow_udf(T.DoubleType())
+    def word_score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        terms = Terms(chosen)
+        for texts, n_words in batches:
+            yield pa.array(word_shares(terms, texts, n_words, len(chosen)) @ word_weights)
+
+    linear = sum((F.lit(w) * x for w, x in zip(weights.tolist(), counts, strict=False)), word_score("text", "m.n_words"))
+    measured = documents.select("doc_id", "text", measure("text").alias("m"))
+    values = stage(measured.select("doc_id", linear.alias("linear")), "quality-scores")
+    known = values.join(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id")
     # The cutoff lies between the quantiles just inside the bad and the good share.
     bad = known.agg(F.avg(1 - F.col("quality"))).first()[0] or 0.0
-    edges = known.agg(F.percentile_approx(linear, [(1 - EDGE) * bad, 1 - (1 - EDGE) * (1 - bad)], 10_000)).first()[0]
+    edges = known.agg(F.percentile_approx("linear", [(1 - EDGE) * bad, 1 - (1 - EDGE) * (1 - bad)], 10_000)).first()[0]
     cutoff = sum(edges) / 2 if edges else 0.0
-    score = 1 / (1 + F.exp(F.lit(cutoff) - linear))
+    score = 1 / (1 + F.exp(F.lit(cutoff) - F.col("linear")))
     return values.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

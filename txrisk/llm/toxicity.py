@@ -8,8 +8,6 @@ more than the two do apart, which no sum of single weights expresses.
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,19 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txrisk.llm.staging import stage
+from txrisk.llm.terms import Terms, clear_features, labelled_sample
 
 #: The fit uses at most so many labelled documents of each class, chosen by a hash of their id.
 SAMPLE_PER_CLASS = 4_000
 
-#: Hashed features, and the lengths of word beginnings that are features beside the word
-#: itself (insults are inflected and compounded).
-FEATURES = 1 << 18
-BEGINNINGS = (3, 4, 5, 6)
-
-#: A feature enters the model if its share of documents differs between the classes by so many
-#: standard errors; the clearest ones go first.
-CLEAR_ERRORS = 5.0
+#: At most so many features, the clearest ones, enter the model.
 MODEL_FEATURES = 1_000
 
 FACTORS = 4
@@ -38,54 +29,6 @@ PENALTY = 1e-3
 STEPS = 300
 STEP_SIZE = 0.05
 
-#: Words whose features a task remembers.
-KNOWN_WORDS = 200_000
-
-_GAPS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-
-
-def word_features(word: bytes) -> set[int]:
-    """The hashed features of one lower-case word."""
-    text = word.decode("utf-8", "replace")
-    parts = [word, *(text[:n].encode() + b"*" for n in BEGINNINGS if len(text) > n)]
-    return {zlib.crc32(p) % FEATURES for p in parts}
-
-
-class Terms:
-    """Feature counts of texts, limited to ``chosen`` features when given."""
-
-    def __init__(self, chosen: list[int] | None = None):
-        self._place = None if chosen is None else {f: i for i, f in enumerate(chosen)}
-        self._known: dict[bytes, tuple[int, ...]] = {}
-
-    def _features(self, word: bytes) -> tuple[int, ...]:
-        found = word_features(word)
-        return tuple(found) if self._place is None else tuple(self._place[f] for f in found if f in self._place)
-
-    def count(self, text: str | None) -> dict[int, int]:
-        """How many words of ``text`` have each feature; null and empty texts have none."""
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        counts: dict[int, int] = {}
-        for word, n in Counter((text or "").lower().encode("utf-8", "replace").translate(_GAPS).split()).items():
-            features = self._known.get(word)
-            if features is None:
-                features = self._known[word] = self._features(word)
-            for f in features:
-                counts[f] = counts.get(f, 0) + n
-        return counts
-
-
-def _documents_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of the task each feature occurs."""
-    terms, seen = Terms(), np.zeros((2, FEATURES), dtype=np.int64)
-    for batch in batches:
-        for text, toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
-            seen[toxic, list(terms.count(text.as_py()))] += 1
-    found = np.flatnonzero(seen.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[1, found]), pa.array(seen[0, found])], ["feature", "toxic", "clean"])
-
-
 class FactorizationMachine:
     """``bias + sum of w[i] x[i] + sum over pairs of (v[i] . v[j]) x[i] x[j]``, fitted by logistic loss."""
 
@@ -117,29 +60,6 @@ class FactorizationMachine:
         return cls(float(values[0]), values[1 : m + 1], values[m + 1 :].reshape(m, FACTORS))
 
 
-def _sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, toxic`` of the labelled documents used for the fit."""
-    usable = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    usable = usable.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    toxic, clean = (
-        usable.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for side in (1, 0)
-    )
-    chosen = stage(toxic.unionByName(clean), "toxicity-labels")
-    return stage(documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "toxicity-sample")
-
-
-def _clear_features(sample: DataFrame) -> list[int]:
-    """The features that tell the classes apart best, at most ``MODEL_FEATURES``."""
-    sizes = sample.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
-    counts = sample.mapInArrow(_documents_by_class, "feature bigint, toxic bigint, clean bigint")
-    counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    share = (F.col("toxic") + F.col("clean") + 1) / (sizes.toxic + sizes.clean + 2)
-    error = F.sqrt(share * (1 - share) * (1 / sizes.toxic + 1 / sizes.clean))
-    clear = counts.select("feature", (F.abs(F.col("toxic") / sizes.toxic - F.col("clean") / sizes.clean) / error).alias("errors"))
-    best = clear.where(F.col("errors") > CLEAR_ERRORS).orderBy(F.desc("errors"), "feature").limit(MODEL_FEATURES)
-    return [r.feature for r in best.collect()]
-
-
 def _values(terms: Terms, texts: pa.Array, n_features: int) -> np.ndarray:
     """One row for each text: the logarithm of one plus each feature's count."""
     x = np.zeros((len(texts), n_features), dtype=np.float32)
@@ -158,20 +78,20 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column) -> Da
     labels of either class are missing, every score is the share of toxic ones
     (0 without any label).
     """
-    sample = _sample(documents, labels.where(learn))
-    share = sample.agg(F.avg("toxic")).first()[0] or 0.0
+    sample = labelled_sample(documents, labels.where(learn), "toxic", SAMPLE_PER_CLASS)
+    share = sample.agg(F.avg("label")).first()[0] or 0.0
     if share in (0.0, 1.0):
         score = F.lit(share)
     else:
-        chosen = _clear_features(sample)
+        chosen = clear_features(sample, MODEL_FEATURES)
 
         @F.arrow_udf(T.ArrayType(T.FloatType()))
         def features(texts: pa.Array) -> pa.Array:
             return pa.array(list(_values(Terms(chosen), texts, len(chosen))), pa.list_(pa.float32()))
 
-        rows = sample.select("toxic", features("text").alias("x")).toArrow()
+        rows = sample.select("label", features("text").alias("x")).toArrow()
         x = rows["x"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, len(chosen))
-        model = FactorizationMachine.fit(x, rows["toxic"].to_numpy())
+        model = FactorizationMachine.fit(x, rows["label"].to_numpy())
 
         @F.arrow_udf(T.DoubleType())
         def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
