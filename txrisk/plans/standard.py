@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import compromises, feed_quality
+from txrisk.operators import compromises, feed_quality, network
 from txrisk.operators import labels as label_ops
 from txrisk.operators.distributions import compare_columns
 from txrisk.operators.encoding import fit_encoding
@@ -126,6 +126,11 @@ def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_signals.common_purchase_points(_feed(spark, data_dir))
 
 
+def network_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close every card and terminal is to known fraud, through those it deals with."""
+    return network.network_risk(feed_quality.first_deliveries(_feed(spark, data_dir)))
+
+
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment set against its customer's and terminal's profile."""
     feed = _feed(spark, data_dir)
