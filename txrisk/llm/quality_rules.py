@@ -132,8 +132,11 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     A column named ``quality`` is replaced. A null text counts as empty; null languages and sources are groups of
     their own. Base failures don't enter the sketches.
     """
-    documents = documents.drop("quality")
-    measured = documents.withColumn("quality", measure("text"))
+    return _judge(documents.withColumn("quality", measure("text")))
+
+
+def _judge(measured: DataFrame) -> DataFrame:
+    """``measured`` with the verdict added to its counts in ``quality``."""
     m = F.col("quality")
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
     shares = F.create_map(*(x for name, share in _shares(m).items() for x in (F.lit(name), share)))
@@ -142,17 +145,18 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     sketches = stage(binned.groupBy("lang", "source", "measure", bins).agg(F.count("*").alias("n")), "quality-sketches")
     limits = stage(group_thresholds(sketches), "quality-thresholds").withColumnsRenamed({"lang": "_lang", "source": "_source"})
 
-    judged = measured.join(limits, documents["lang"].eqNullSafe(limits["_lang"]) & documents["source"].eqNullSafe(limits["_source"]), "left")
+    judged = measured.join(limits, measured["lang"].eqNullSafe(limits["_lang"]) & measured["source"].eqNullSafe(limits["_source"]), "left")
     over = [F.coalesce(share > F.col(f"max_{name}"), F.lit(False)) for name, share in _shares(m).items()]
     beyond = over[0] | over[1] | over[2] | over[3]
     verdict = m.withField("base_failed", failed).withField("kept", ~failed & ~beyond)
-    return judged.withColumn("quality", verdict).select(*documents.columns, "quality")
+    return judged.withColumn("quality", verdict).select(*(c for c in measured.columns if c.lower() != "quality"), "quality")
 
 
 def quality_report(documents: DataFrame) -> DataFrame:
-    """One row per document with its counts and whether it is kept."""
+    """One row per document with its counts and whether it is kept. Texts are read once; only their counts are stored."""
     counts = [f"quality.{c}" for c in (*_COUNTS[:5], "base_failed", "kept")]
-    return judge_quality(documents.select("doc_id", "text", "lang", "source")).select("doc_id", *counts)
+    measured = documents.select("doc_id", "lang", "source", measure("text").alias("quality"))
+    return _judge(stage(measured, "quality-counts")).select("doc_id", *counts)
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
