@@ -32,6 +32,17 @@ def test_encoding_equals_the_published_tokenizer(vocabulary):
     assert encoder.decode_batch(ids) == [t.encode() for t in texts]
 
 
+def test_very_long_words(vocabulary):
+    from tokenizers import Tokenizer
+
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = bpe.Encoder(file.read())
+    pick = random.Random(5)
+    texts = ["".join(pick.choices("etaoinshrdlé", k=80_000)), "ab" * 40_000 + "c", "z" * 65_536]
+    got = [np.frombuffer(x, dtype="<u4").tolist() for x in encoder.encode_batch(texts)]
+    assert got == [e.ids for e in Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)]
+
+
 def test_remembered_pieces_change_nothing(vocabulary, monkeypatch):
     with open(vocabulary, encoding="utf-8") as file:
         definition = file.read()

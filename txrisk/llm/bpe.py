@@ -38,6 +38,8 @@ BATCH_CHARS = 1 << 20
 
 #: Leaves of all trees that advance together.
 TREE_LEAVES = 1 << 15
+#: Fewer words of about one length than this are merged one by one.
+FEW_WORDS = 16
 
 _NONE = np.iinfo(np.int64).max
 
@@ -71,6 +73,7 @@ class Encoder:
         keys = np.array([vocabulary[a] * self._span + vocabulary[b] for a, b in pairs], dtype=np.int64)
         order = np.argsort(keys, kind="stable")
         self._keys, self._ranks = keys[order], order
+        self._rank_of = dict(zip(keys.tolist(), range(len(keys)), strict=True))
         self._merged = np.array([vocabulary[a + b] for a, b in pairs], dtype=np.int64)
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self._special_ids = {text: i.to_bytes(4, "little") for text, i in self.special.items()}
@@ -130,6 +133,41 @@ class Encoder:
         ids, ends = tokens[kept.ravel()].astype("<u4").tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
         return [ids[i:j] for i, j in zip([0, *ends], ends, strict=False)]
 
+    def _merge_alone(self, word: bytes, width: int) -> bytes:
+        """Token ids of one word: the same tree in plain integers, faster than arrays of a few elements."""
+        n = len(word)
+        ids = self._byte_ids[np.frombuffer(word, dtype=np.uint8)]
+        tokens = [*ids.tolist(), -1]
+        after, before = list(range(1, n + 2)), list(range(-1, n))
+        leaves = np.full(width, _NONE, dtype=np.int64)
+        leaves[:n] = self._pair_values(ids, np.append(ids[1:], -1), np.arange(n), width)
+        levels = [leaves]
+        while len(levels[-1]) > 1:
+            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+        tree = [_NONE, *np.concatenate(levels[::-1]).tolist()]
+
+        def update(place: int, left: int, right: int) -> None:
+            """Set the leaf of a pair and renew the nodes above as far as they change."""
+            rank = self._rank_of.get(left * self._span + right) if right >= 0 else None
+            node, value = place + width, _NONE if rank is None else rank * width + place
+            while node and tree[node] != value:
+                tree[node] = value
+                value = min(value, tree[node ^ 1])
+                node >>= 1
+
+        while tree[1] != _NONE:
+            rank, at = divmod(tree[1], width)
+            gone, preceding = after[at], before[at]
+            following = after[gone]
+            merged = int(self._merged[rank])
+            tokens[at], tokens[gone] = merged, -1
+            after[at], before[following] = following, at
+            update(gone, -1, -1)
+            update(at, merged, tokens[following])
+            if preceding >= 0:
+                update(preceding, tokens[preceding], merged)
+        return np.array([t for t in tokens if t >= 0], dtype="<u4").tobytes()
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Token ids, as little-endian 32-bit integers, of each piece."""
         found = [WORDS.findall(p) for p in pieces]
@@ -143,6 +181,9 @@ class Encoder:
             step = max(1, TREE_LEAVES // width)
             for start in range(0, len(members), step):
                 part = members[start : start + step]
+                if len(part) < FEW_WORDS:
+                    ids.update((words[i], self._merge_alone(encoded[i], width)) for i in part)
+                    continue
                 ids.update(zip([words[i] for i in part], self._merge([encoded[i] for i in part], width), strict=True))
         return [b"".join([ids[w] for w in ws]) for ws in found]
 
