@@ -5,33 +5,27 @@ copies are not scored again. Its ten customer windows count only feed rows
 that had arrived by then (``ingested_at`` no later than its own), so a row
 arriving later never revises an earlier score.
 
-Each micro-batch of newly arrived feed rows is handled in two parts:
-
-* Rows of earlier batches all arrived before any row of this batch. Their
-  contribution is the ordinary trailing window, computed by the distributed
-  window operator with this batch's payments as probe rows that count for
-  nobody. Only history of the batch's customers within the longest horizon
-  is read.
-* Rows of this batch may have arrived in any order relative to each other.
-  Their contribution needs both conditions (earlier arrival, window in event
-  time), a two-dimensional count, which :func:`arrival_windows` reduces to
-  ordinary windows.
-
-Every delivery of the batch is then appended to an arrivals table and the
-scores to a scores table, both partitioned by batch id and written by
-replacing that batch's partition, so a replayed batch has no double effect.
+Each micro-batch is handled in two steps, each with its own table, both
+partitioned by batch id:
+
+* All its deliveries are stored as arrivals, marked where a payment is to be scored.
+* Those are scored by :func:`txrisk.operators.arrivals.arrival_windows` over the
+  batch's arrivals and the earlier ones of the same customers within the longest horizon.
+
+Writing replaces that batch's partition, and only arrivals of earlier batches
+are looked up, so a replayed batch has no double effect.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.time import weekday_name
+from txrisk.operators.arrivals import arrival_windows
 from txrisk.operators.linear_model import LinearModel, score
 from txrisk.operators.selection import keep_keys
-from txrisk.operators.windows import HORIZONS, count_column, sum_column, trailing_windows
+from txrisk.operators.windows import HORIZONS, count_column, sum_column
 from txrisk.plans.features import LONGEST_HORIZON
 from txrisk.sources.feed import FEED_COLUMNS
 from txrisk.sources.tables import overwrite_partitions, path_exists, read
@@ -48,41 +42,6 @@ SCORE_COLUMNS = (
     "model_version",
 )
 KEY = "customer_id"
-_W = len(HORIZONS)
-
-
-def arrival_windows(events: DataFrame, probes: DataFrame, hot_rows: int | None = None) -> DataFrame:
-    """``tx_id, c0.., a0..``: for each probe, its customer's events that arrived no later, counted and summed per horizon.
-
-    Two conditions hold at once here, earlier arrival and a window in payment
-    time. Each customer's rows are numbered by arrival and halved again and
-    again by the bits of that number. An earlier event and a later probe part
-    at exactly one bit, where the event is in the left and the probe in the
-    right half of one block. So the answer is the sum, over all bits, of
-    ordinary trailing windows within blocks, which spread a busy customer
-    over many tasks.
-    """
-    rows = events.select(KEY, F.lit(None).cast("bigint").alias("tx_id"), "tx_ts", "tx_amount", "ingested_at", F.lit(0).alias("probe"))
-    rows = rows.where("tx_ts IS NOT NULL AND tx_amount IS NOT NULL").unionByName(
-        probes.select(KEY, "tx_id", "tx_ts", "tx_amount", "ingested_at", F.lit(1).alias("probe"))
-    )
-    # At equal arrival times events come first, so they count for the probe.
-    place = F.row_number().over(Window.partitionBy(KEY).orderBy("ingested_at", "probe"))
-    sizes = rows.groupBy(F.col(KEY).alias("__key")).agg(F.floor(F.log2(F.count(F.lit(1)))).cast("int").alias("top"))
-    numbered = rows.withColumn("place", place)
-    numbered = numbered.join(sizes, numbered[KEY].eqNullSafe(sizes["__key"]))
-    own_half = F.filter(F.sequence(F.lit(0), F.col("top")), lambda bit: F.call_function("shiftright", F.col("place"), bit).bitwiseAND(1) == F.col("probe"))
-    entries = numbered.withColumn("bit", F.explode(own_half)).select(
-        F.concat_ws(":", F.coalesce(F.col(KEY).cast("string"), F.lit("")), "bit", F.expr("shiftright(place, bit + 1)")).alias("block"),
-        "tx_id",
-        "tx_ts",
-        "tx_amount",
-        (F.col("probe") == 0).alias("counted"),
-    )
-    found = trailing_windows(entries, "block", "tx_ts", "tx_amount", counted="counted", hot_rows=hot_rows, exact_sums=True)
-    counts = [F.sum(count_column("tx_amount", "block", h)).alias(f"c{i}") for i, (h, _) in enumerate(HORIZONS)]
-    sums = [F.sum(sum_column("tx_amount", "block", h)).alias(f"a{i}") for i, (h, _) in enumerate(HORIZONS)]
-    return found.where("NOT counted").groupBy("tx_id").agg(*counts, *sums)
 
 
 class ScoringStream:
@@ -93,98 +52,46 @@ class ScoringStream:
         self.arrivals = f"{self.root}/arrivals"
         self.scores = f"{self.root}/scores"
         self.hot_rows = hot_rows
-        self._held: list[DataFrame] = []
 
     def _earlier(self, batch_id: int) -> DataFrame | None:
         if not path_exists(self.spark, self.arrivals):
             return None
         return read(self.spark, self.arrivals).where(F.col("batch_id") < batch_id).select(*FEED_COLUMNS)
 
-    def features(self, batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        """Probe rows (the deliveries to score) with the ten windows as known at their arrival."""
-        candidates = batch.where(F.col("tx_ts").isNotNull())
-        if earlier is not None:
-            # Only the batch's own ids of the history take part in the join.
-            seen = keep_keys(earlier.where(F.col("tx_ts").isNotNull()).select("tx_id"), candidates, "tx_id")
-            candidates = candidates.join(seen, "tx_id", "left_anti")
-        order = F.struct(
-            "ingested_at",
-            *[c for col in ("tx_ts", "customer_id", "terminal_id", "tx_amount", "tx_fraud") for c in (F.col(col).isNull(), F.col(col))],
-        )
-        payload = F.struct(*[F.col(c) for c in FEED_COLUMNS if c != "tx_id"])
-        probes = (
-            candidates.groupBy("tx_id")
-            .agg(F.min_by(payload, order).alias("__p"))
-            .select("tx_id", *[F.col(f"__p.{c}").alias(c) for c in FEED_COLUMNS if c != "tx_id"])
-        )
-        probes = probes.persist(StorageLevel.MEMORY_AND_DISK)
-        self._held.append(probes)
-
-        # Earlier batches: rows that arrived before every row of this batch
-        # count for every probe, an ordinary window with the probes counting
-        # for nobody. Earlier rows arriving later than that (ties at a batch
-        # boundary, files picked out of order) join this batch's rows below.
-        cols = ["tx_id", KEY, "tx_ts", "tx_amount"]
-        late = None
+    def mark_new(self, batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The batch's deliveries with ``scored``: true for the first one with a time of each payment not scored before."""
+        values = [c for col in ("tx_ts", "customer_id", "terminal_id", "tx_amount", "tx_fraud") for c in (F.col(col).isNull(), F.col(col))]
+        order = Window.partitionBy("tx_id").orderBy(F.col("tx_ts").isNull(), "ingested_at", *values)
+        first = F.col("tx_ts").isNotNull() & (F.row_number().over(order) == 1)
+        if earlier is None:
+            return batch.select(*FEED_COLUMNS, first.alias("scored"))
+        # Only the batch's own ids of the history take part in the join.
+        seen = keep_keys(earlier.where(F.col("tx_ts").isNotNull()).select("tx_id"), batch, "tx_id").distinct()
+        known = batch.join(seen.withColumn("seen", F.lit(True)), "tx_id", "left")
+        return known.select(*FEED_COLUMNS, (first & F.col("seen").isNull()).alias("scored"))
+
+    def features(self, arrived: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The marked deliveries with the ten windows as known at their arrival."""
+        probes, others = arrived.where("scored").select(*FEED_COLUMNS), arrived.where("NOT scored").select(*FEED_COLUMNS)
         if earlier is not None:
             # Bounds travel as epoch microseconds, independent of any time zone.
-            lo_us, hi_us, first_us = probes.agg(
-                F.min(F.unix_micros("tx_ts")), F.max(F.unix_micros("tx_ts")), F.min(F.unix_micros("ingested_at"))
-            ).first()
-            start = F.timestamp_micros(F.lit(lo_us) - F.lit(LONGEST_HORIZON * 1_000_000))
-            window = earlier.where(F.col("tx_ts").between(start, F.timestamp_micros(F.lit(hi_us))))
-            relevant = keep_keys(window, probes, KEY)
-            first_in = F.timestamp_micros(F.lit(first_us))
-            settled = relevant.where(F.col("ingested_at") <= first_in)
-            late = relevant.where(F.col("ingested_at") > first_in)
-            history = settled.select(*cols, F.lit(True).alias("__counted"), F.lit(False).alias("__probe"))
-            probe_rows = probes.select(*cols, F.lit(False).alias("__counted"), F.lit(True).alias("__probe"))
-            both = history.unionByName(probe_rows)
-            past = trailing_windows(
-                both, KEY, "tx_ts", "tx_amount", counted="__counted", hot_rows=self.hot_rows, exact_sums=True
-            )
-            past = past.where("__probe").select(
-                "tx_id",
-                *[F.col(count_column("tx_amount", KEY, h)).alias(f"hc{i}") for i, (h, _) in enumerate(HORIZONS)],
-                *[F.col(sum_column("tx_amount", KEY, h)).alias(f"ha{i}") for i, (h, _) in enumerate(HORIZONS)],
-            )
-        else:
-            # The first batch has no history: every earlier-batch count is zero.
-            past = probes.select(
-                "tx_id",
-                *[F.lit(0).cast("bigint").alias(f"hc{i}") for i in range(_W)],
-                *[F.lit(None).cast("decimal(28,2)").alias(f"ha{i}") for i in range(_W)],
-            )
-
-        # This batch (and late earlier rows): arrival order matters.
-        arrived = batch if late is None else batch.unionByName(late.select(*FEED_COLUMNS))
-        within = arrival_windows(arrived, probes, hot_rows=self.hot_rows)
-
-        joined = probes.join(past, "tx_id", "left").join(within, "tx_id", "left")
-        outs = []
-        for i, (h, _) in enumerate(HORIZONS):
-            c = F.coalesce(F.col(f"hc{i}"), F.lit(0)) + F.coalesce(F.col(f"c{i}"), F.lit(0))
-            outs.append(c.cast("bigint").alias(count_column("tx_amount", KEY, h)))
-        for i, (h, _) in enumerate(HORIZONS):
-            c = F.coalesce(F.col(f"hc{i}"), F.lit(0)) + F.coalesce(F.col(f"c{i}"), F.lit(0))
-            total = F.coalesce(F.col(f"ha{i}"), F.lit(0)).cast("decimal(30,2)") + F.coalesce(F.col(f"a{i}"), F.lit(0)).cast("decimal(30,2)")
-            outs.append(F.when(c > 0, total.cast("double")).alias(sum_column("tx_amount", KEY, h)))
-        return joined.select(*FEED_COLUMNS, weekday_name("tx_ts").alias("day_of_the_week"), *outs)
+            low, high = probes.agg(F.min(F.unix_micros("tx_ts")), F.max(F.unix_micros("tx_ts"))).first()
+            start = F.timestamp_micros(F.lit(low) - F.lit(LONGEST_HORIZON * 1_000_000))
+            window = earlier.where(F.col("tx_ts").between(start, F.timestamp_micros(F.lit(high))))
+            others = others.unionByName(keep_keys(window, probes, KEY))
+        found = arrival_windows(others, probes, self.hot_rows, probes_count=True)
+        counts = [F.col(f"c{i}").alias(count_column("tx_amount", KEY, h)) for i, (h, _) in enumerate(HORIZONS)]
+        sums = [F.col(f"a{i}").cast("double").alias(sum_column("tx_amount", KEY, h)) for i, (h, _) in enumerate(HORIZONS)]
+        return found.select(*FEED_COLUMNS, weekday_name("tx_ts").alias("day_of_the_week"), *counts, *sums)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch's lineage is one file scan, so keeping its rows (and
-        # the chosen probes) for the duration of the batch is enough; a lost
-        # block is recomputed from the files.
-        rows = batch.select(*FEED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        self._held = [rows]
-        try:
-            earlier = self._earlier(batch_id)
-            scored = score(self.features(rows, earlier), self.model, keep=list(SCORE_COLUMNS[:5]))
-            overwrite_partitions(scored.withColumn("batch_id", F.lit(batch_id)), self.scores, ["batch_id"])
-            overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), self.arrivals, ["batch_id"])
-        finally:
-            for df in self._held:
-                df.unpersist()
+        earlier = self._earlier(batch_id)
+        marked = self.mark_new(batch.select(*FEED_COLUMNS), earlier)
+        marked = marked.withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(marked, self.arrivals, ["batch_id"])
+        arrived = read(self.spark, self.arrivals, marked.schema).where(F.col("batch_id") == batch_id)
+        scored = score(self.features(arrived, earlier), self.model, keep=list(SCORE_COLUMNS[:5]))
+        overwrite_partitions(scored.withColumn("batch_id", F.lit(batch_id)), self.scores, ["batch_id"])
 
     def start(self, source: str, checkpoint: str, *, max_files_per_trigger: int | None = None):
         schema = read(self.spark, source).schema
