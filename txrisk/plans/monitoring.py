@@ -17,17 +17,23 @@ from txrisk.operators.labels import winning_reports
 
 
 def daily_summary(feed: DataFrame) -> DataFrame:
-    """Per UTC date of ``tx_ts`` (and one null-date row): volume, distinct ids, amounts and labels."""
-    return feed.groupBy(utc_date("tx_ts").alias("tx_date")).agg(
+    """Per UTC date of ``tx_ts`` (and one null-date row): volume, distinct ids, amounts and labels.
+
+    Each kind of id is counted on its own, so that a task holds the ids of one kind, without other values.
+    """
+    day = utc_date("tx_ts").alias("tx_date")
+    parts = feed.groupBy(day).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_distinct("tx_id").cast("bigint").alias("distinct_tx"),
-        F.count_distinct("customer_id").cast("bigint").alias("customers"),
-        F.count_distinct("terminal_id").cast("bigint").alias("terminals"),
         F.sum("tx_amount").cast("decimal(28,2)").alias("amount_sum"),
         F.count(F.when(F.col("tx_amount").isNull(), 1)).cast("bigint").alias("null_amounts"),
         F.count("tx_fraud").cast("bigint").alias("labelled"),
         F.count(F.when(F.col("tx_fraud") == 1, 1)).cast("bigint").alias("fraud"),
     )
+    for name, key in (("distinct_tx", "tx_id"), ("customers", "customer_id"), ("terminals", "terminal_id")):
+        ids = feed.select(day, key).distinct().groupBy("tx_date").agg(F.count(key).alias(name))
+        parts = parts.unionByName(ids, allowMissingColumns=True)
+    columns = ("rows", "distinct_tx", "customers", "terminals", "amount_sum", "null_amounts", "labelled", "fraud")
+    return parts.groupBy("tx_date").agg(*(F.max(c).alias(c) for c in columns))
 
 
 def late_arrivals(feed: DataFrame) -> DataFrame:
