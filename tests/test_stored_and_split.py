@@ -28,3 +28,11 @@ def test_summary_counts_each_kind_of_id_apart(spark):
     days = found.collect()
     assert sum(r.rows for r in days) == sum(r.distinct_tx for r in days) == 100
     assert max(r.customers for r in days) == 3
+
+
+def test_busy_cards_travel_like_others(spark):
+    feed = spark.range(300).selectExpr(*FEED)
+    terminals = spark.range(6).selectExpr("id AS terminal_id", "CAST(id AS double) AS loc_x", "CAST(id * id AS double) AS loc_y")
+    plain, cut = ({tuple(r) for r in travel_features(feed, terminals, hot_rows=n).collect()} for n in (None, 20))
+    assert len(plain) == 300
+    assert plain == cut

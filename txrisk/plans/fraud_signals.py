@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.operators.windows import find_hot_keys
+
 MICROS_PER_DAY = 86_400_000_000
 FOLLOW_DAYS = 28
 
@@ -90,7 +92,7 @@ def _finite_as(column: str) -> Column:
     return _finite(column).alias(column)
 
 
-def travel_features(feed: DataFrame, terminals: DataFrame) -> DataFrame:
+def travel_features(feed: DataFrame, terminals: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Every payment with the time, distance and speed since the same card's previous payment.
 
     Times are whole seconds, and payments of one second don't see each other.
@@ -98,33 +100,39 @@ def travel_features(feed: DataFrame, terminals: DataFrame) -> DataFrame:
     counts. The features are null for a card's first payment, and where the
     customer, the time or the terminal's place is unknown.
 
-    A card's seconds are put in order day by day; each day takes the last
-    second before it from a table of days, so a busy card spreads over many tasks.
+    Each card's payments are put in order in one place. Only a card with very
+    many is cut by time; each piece takes the last second before it from a table of pieces.
     """
     places = terminals.select("terminal_id", *map(_finite_as, ("loc_x", "loc_y"))).where("loc_x IS NOT NULL AND loc_y IS NOT NULL")
     rows = feed.select("tx_id", "customer_id", "terminal_id", "tx_ts").join(places, "terminal_id", "left")
     second = F.when(F.col("loc_x").isNotNull() & F.col("customer_id").isNotNull(), F.unix_seconds("tx_ts"))
-    rows = rows.withColumn("second", second)
-
-    day = F.floor(F.col("second") / 86_400).alias("day")
-    seconds = rows.where("second IS NOT NULL").groupBy("customer_id", "second", day).agg(F.collect_set(F.struct("loc_x", "loc_y")).alias("places"))
-    here = F.struct("second", "places")
-    days = seconds.groupBy("customer_id", "day").agg(F.max_by(here, "second").alias("last"))
-    before = F.lag("last").over(Window.partitionBy("customer_id").orderBy("day"))
-    days = days.select("customer_id", "day", before.alias("before"))
-    earlier = F.lag(here).over(Window.partitionBy("customer_id", "day").orderBy("second"))
-    previous = seconds.withColumn("earlier", earlier).join(days, ["customer_id", "day"])
-    previous = previous.select("customer_id", "second", F.coalesce("earlier", "before").alias("previous"))
-
-    joined = rows.join(previous, ["customer_id", "second"], "left")
-    distance = F.array_min(F.transform("previous.places", lambda p: F.hypot(F.col("loc_x") - p["loc_x"], F.col("loc_y") - p["loc_y"])))
-    passed = F.col("second") - F.col("previous.second")
-    return joined.select(
+    busy = find_hot_keys(feed.where("customer_id IS NOT NULL"), "customer_id", "tx_ts", hot_rows=hot_rows)
+    width = F.coalesce(*(F.when(F.col("customer_id") == key, F.lit(seconds)) for key, seconds in busy), F.lit(None).cast("bigint"))
+    # Rows that have no place in the order are dealt by their id.
+    piece = F.when(second.isNull(), -1 - F.pmod("tx_id", F.lit(1000))).otherwise(F.coalesce(F.floor(second / width), F.lit(0)))
+    rows = rows.withColumns({"second": second, "piece": piece.cast("bigint")})
+
+    place, here = F.struct("loc_x", "loc_y"), F.when(F.col("second").isNotNull(), F.struct("second", "places"))
+    by_time = Window.partitionBy("customer_id", "piece").orderBy("second")
+    found = rows.withColumn("places", F.collect_set(place).over(by_time.rangeBetween(0, 0)))
+    found = found.withColumn("previous", F.last(here).over(by_time.rangeBetween(Window.unboundedPreceding, -1)))
+    if busy:
+        seconds = rows.where(F.col("second").isNotNull() & F.col("customer_id").isin([key for key, _ in busy]))
+        seconds = seconds.groupBy("customer_id", "piece", "second").agg(F.collect_set(place).alias("places"))
+        pieces = seconds.groupBy("customer_id", "piece").agg(F.max_by(here, "second").alias("last"))
+        before = F.lag("last").over(Window.partitionBy("customer_id").orderBy("piece"))
+        found = found.join(F.broadcast(pieces.select("customer_id", "piece", before.alias("before"))), ["customer_id", "piece"], "left")
+        found = found.withColumn("previous", F.coalesce("previous", "before"))
+
+    previous = F.when(F.col("second").isNotNull(), F.col("previous"))
+    distance = F.array_min(F.transform(previous["places"], lambda p: F.hypot(F.col("loc_x") - p["loc_x"], F.col("loc_y") - p["loc_y"])))
+    measured = found.withColumns({"distance": distance, "passed": F.col("second") - previous["second"]})
+    return measured.select(
         "tx_id",
         "customer_id",
         "terminal_id",
         "tx_ts",
-        passed.alias("seconds_since_previous"),
-        distance.alias("distance_from_previous"),
-        (distance / passed).alias("speed"),
+        F.col("passed").alias("seconds_since_previous"),
+        F.col("distance").alias("distance_from_previous"),
+        (F.col("distance") / F.col("passed")).alias("speed"),
     )
