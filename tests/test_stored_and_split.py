@@ -22,6 +22,15 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_categories_do_not_shuffle_the_rows(spark):
+    rows = spark.range(100).selectExpr(*FEED)
+    model = LinearModel.from_rows([("(intercept)", None, 0.5, None), ("terminal_id", "3", 1.0, 0.1)], "m", 1)
+    encoding = Encoding([("tx_amount", None, 1.0), ("terminal_id", "3", 0.1)])
+    for found in (score(rows, model, keep=["tx_id"]), encode(rows, encoding, "tx_fraud")):
+        assert "hashpartitioning" not in plan(found)
+        assert found.count() == 100
+
+
 def test_summary_counts_each_kind_of_id_apart(spark):
     found = daily_summary(spark.range(100).selectExpr(*FEED))
     assert "Expand" not in plan(found)
