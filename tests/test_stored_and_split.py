@@ -45,3 +45,9 @@ def test_busy_cards_travel_like_others(spark):
     plain, cut = ({tuple(r) for r in travel_features(feed, terminals, hot_rows=n).collect()} for n in (None, 20))
     assert len(plain) == 300
     assert plain == cut
+
+
+def test_stored_rows_are_read_by_column(spark):
+    stored = materialize(spark.range(10).selectExpr("id", "id * 2 AS twice"))
+    assert "ReadSchema: struct<twice:bigint>" in plan(stored.select("twice"))
+    assert materialize(stored.where("id < 0")).count() == 0
