@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from txrisk.operators.linear_model import LinearModel, explain, predict
+from txrisk.operators.linear_model import LinearModel, explain, explain_ranked, predict
 from txrisk.operators.metrics import binned_auc, evaluate, threshold_sweep
 
 WEIGHTS = [
@@ -114,3 +115,12 @@ def test_wide_categories_match_direct_sum(spark):
     for r in every:
         by_row.setdefault(r["tx_id"], [r["baseline"], r["logit"], 0.0])[2] += r["attribution"]
     assert all(b + a == pytest.approx(lg) for b, lg, a in by_row.values())
+
+
+def test_explanations_compute_each_attribution_once(spark):
+    rows = spark.range(4).select(F.col("id").alias("tx_id"), F.col("id").cast("double").alias("size"))
+    model = LinearModel.from_rows([("(intercept)", None, 0.5, None), ("size", None, 2.0, 1234.5)])
+    for explained in (explain(rows, model, keep=["tx_id"]), explain_ranked(rows, model, keep=["tx_id"])):
+        plan = explained._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("- 1234.5)") == 1
+        assert explained.count() == 4
