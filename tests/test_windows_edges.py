@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from txrisk.operators import windows
 from txrisk.operators.windows import HORIZONS, trailing_windows
 from txrisk.plans.features import scoring_features
 
@@ -114,3 +115,15 @@ def test_busy_key_split_equals_plain(spark):
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
     total = split.where("customer_id = 'k'").agg(F.sum("sum_tx_amount_by_customer_id_90d_1s")).first()[0]
     assert total == sum(float(sum(Decimal(j % 100) for j in range(i))) for i in range(3000))
+
+
+def test_only_busy_keys_are_split(spark, monkeypatch):
+    """Other keys' rows skip the costlier plan, and a busy key's windows also hold for times before 1970."""
+    start = dt.datetime(1969, 12, 31, 23, tzinfo=UTC)
+    rows = [(str(i), k, start + dt.timedelta(seconds=60 * i), Decimal(i)) for i, k in enumerate(["busy", "busy", None, "calm"] * 40)]
+    df = spark.createDataFrame([*rows, ("timeless", "busy", None, Decimal(7))], SCHEMA)
+    split, seen = windows._split_windows, []
+    monkeypatch.setattr(windows, "_split_windows", lambda part, *rest: seen.append(part) or split(part, *rest))
+    got = trailing_windows(df, "customer_id", "tx_ts", "tx_amount", hot_keys=[("busy", 600), (None, 600)])
+    assert {r.customer_id for r in seen[0].select("customer_id").distinct().collect()} == {"busy", None}
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, trailing_windows(df, "customer_id", "tx_ts", "tx_amount", hot_keys=[]).collect()))
