@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
-from txrisk.operators.distributions import compare_columns
+from txrisk.operators.distributions import RANGES, compare_columns, range_of
 from txrisk.plans import backtest, fraud_signals, fraud_signals_sql
 from txrisk.plans import standard as std
 from txrisk.sources.feed import read_table
@@ -67,3 +67,10 @@ def test_backtest_without_frauds(spark, small_dir):
     feed = read_table(spark, small_dir, "tx_raw").withColumn("tx_fraud", F.lit(0).cast("long"))
     (row,) = backtest.rolling_backtest(feed, std.BACKTEST_MONTHS[:1]).collect()
     assert row.train_rows > 0 and row.test_positives == 0 and set(row[4:]) == {None}
+
+
+def test_range_of_a_value(spark):
+    """The halving steps find as many lower cuts as a search through all of them."""
+    cuts = sorted(random.Random(5).choices(range(90), k=RANGES - 1))
+    found = spark.range(-2, 95).select("id", range_of(F.col("id"), F.array(*map(F.lit, cuts))).alias("range")).collect()
+    assert [r.range for r in found] == [sum(cut < r.id for cut in cuts) for r in found]

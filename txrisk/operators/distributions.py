@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.session import materialize
 
-#: Ranges that a column's distinct values are dealt into for their running counts.
+#: Ranges that a column's distinct values are dealt into for their running counts; a power of two.
 RANGES = 256
 
 
@@ -18,6 +18,12 @@ def _value_counts(df: DataFrame, columns: Sequence[str], side: str) -> DataFrame
     return df.select(F.inline(entries)).groupBy("feature", "value").agg(F.count("*").alias(side))
 
 
+def range_of(value: Column, cuts: Column) -> Column:
+    """How many of the ``RANGES - 1`` ascending ``cuts`` lie below ``value``, by halving steps."""
+    steps = F.array(*(F.lit(RANGES >> i) for i in range(1, RANGES.bit_length())))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) < value, at + step).otherwise(at))
+
+
 def largest_gaps(counts: DataFrame, a: str, b: str) -> DataFrame:
     """``feature, gap`` from one row per feature and value with its number of rows ``a`` and ``b`` on either side.
 
@@ -28,7 +34,7 @@ def largest_gaps(counts: DataFrame, a: str, b: str) -> DataFrame:
     """
     steps = [i / RANGES for i in range(1, RANGES)]
     cuts = counts.groupBy("feature").agg(F.percentile_approx("value", steps, 4 * RANGES).alias("cuts"))
-    ranged = counts.join(cuts, "feature").withColumn("range", F.size(F.filter("cuts", lambda c: c < F.col("value")))).drop("cuts")
+    ranged = counts.join(cuts, "feature").withColumn("range", range_of(F.col("value"), F.col("cuts"))).drop("cuts")
     totals = ranged.groupBy("feature", "range").agg(F.sum(a).alias("a"), F.sum(b).alias("b"))
     lower = Window.partitionBy("feature").orderBy("range")
     all_ranges = Window.partitionBy("feature")
