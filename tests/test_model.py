@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
+from txrisk.operators.linear_model import rounded_size
 from txrisk.plans import model_jobs_sql as msql
 from txrisk.plans import standard as std
 
@@ -44,3 +46,11 @@ def test_approx_auc_close_to_exact(spark, mid_dir, con):
     assert len(approx) == 1
     assert abs(approx[0]["roc_auc_approx"] - exact) <= 0.01
     assert approx[0]["rows"] > 0
+
+
+def test_attributions_round_half_up(spark):
+    """Sizes for ranking equal Spark's own rounding, also at halves, for large values and for none."""
+    halves = (F.col("id") * 5e-7).alias("x")
+    other = F.when(F.col("id") > 0, F.pow(F.lit(1.01), F.col("id"))).alias("x")
+    values = spark.range(-3000, 3000).select(halves).union(spark.range(-1, 3000).select(other))
+    assert values.where(~rounded_size(F.col("x")).eqNullSafe(F.abs(F.round("x", 6)))).count() == 0
