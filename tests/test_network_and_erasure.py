@@ -90,6 +90,20 @@ def test_erasure_removes_only_their_rows(spark, store):
     assert files(spark, f"{store}/tx/txlabels") == before
 
 
+def test_dates_are_rewritten_without_a_shuffle(spark, store, monkeypatch):
+    plans, write = [], tables.overwrite
+
+    def noting(df, path, *args):
+        if path.endswith(("_erasure/tx", "_erasure/model_scores")):
+            plans.append(df._jdf.queryExecution().toString())
+        return write(df, path, *args)
+
+    monkeypatch.setattr(tables, "overwrite", noting)
+    erasure.erase_customers(spark, store, [1])
+    assert plans and not any("Rebalance" in plan or "Exchange" in plan for plan in plans)
+    assert contents(spark, store) == LEFT
+
+
 @pytest.mark.parametrize("stop_at", (2, 3, 6, 8, 14, 15))
 def test_stopped_erasure_is_completed_by_the_next(spark, store, monkeypatch, stop_at):
     writes = []

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.session import materialize
 from txrisk.sources import tables
 
 # Table, its folder in the store, and the column that tells whose rows to remove. Transactions come last.
@@ -69,7 +70,8 @@ def remove_rows(spark: SparkSession, path: str, kept: str, mark: Callable[[DataF
         rows = mark(rows).where(~F.col("gone")).select(*stored.columns)
         if dated:
             by_day = [DATE]
-            staged = tables.overwrite(rows.hint("rebalance", DATE), kept, by_day)
+            # Each stored file holds one date, so the rows are written as they are read, without a shuffle.
+            staged = tables.overwrite(rows, kept, by_day)
             tables.overwrite_partitions(staged.select(*stored.columns), path, by_day)
             for emptied in (d["day"] for d in touched if not d["left"]):
                 folder = f"{path}/{DATE}={emptied or '__HIVE_DEFAULT_PARTITION__'}"
@@ -93,7 +95,9 @@ def erase_customers(spark: SparkSession, root: str, customer_ids: Sequence[int])
     listed = F.coalesce(F.col("customer_id").isin(list(customer_ids)), F.lit(False))
     paths = {name: f"{root}/{folder}" for name, folder, _ in STORED}
     # Dates of transactions that a stopped run took away hold none of the customers' rows any more.
-    theirs = tables.read(spark, paths["tx"]).where(listed).select(F.col("tx_id").alias("_id")).distinct().withColumn("_theirs", F.lit(True))
+    theirs = tables.read(spark, paths["tx"]).where(listed).select(F.col("tx_id").alias("_id"), F.lit(True).alias("_theirs")).distinct()
+    # Stored first, so that Spark knows their size and doesn't shuffle all labels for a few payments.
+    theirs = materialize(theirs)
 
     def own(rows: DataFrame) -> DataFrame:
         return rows.withColumn("gone", listed)
